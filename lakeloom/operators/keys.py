@@ -35,16 +35,23 @@ def range_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn("_bucket", _bucket_of(F.col(key), bounds))
 
 
+# Keys numbered by one window task; ranges are cut so that each holds about this many.
+KEYS_PER_RANGE = 1_000_000
+MAX_RANGES = 4096
+
+
 def assign_surrogate_keys(keys: DataFrame, key: str, start_after: int = 0,
                           sk: str = "sk", buckets: int | None = None) -> DataFrame:
     """Number the distinct non-null values of ``key`` densely in ascending order.
 
     The smallest key gets ``start_after + 1``.  Other columns of ``keys`` are
-    carried along; ``keys`` must hold each key once.
+    carried along; ``keys`` must hold each key once.  Unless given, the number
+    of ranges follows the key count, so each window task numbers about
+    ``KEYS_PER_RANGE`` keys.
     """
-    spark = keys.sparkSession
     if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = keys.count()
+        buckets = max(1, min(MAX_RANGES, -(-n // KEYS_PER_RANGE)))
     b = range_buckets(keys, key, buckets)
     sizes = b.groupBy("_bucket").count()
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

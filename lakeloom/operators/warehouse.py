@@ -70,34 +70,35 @@ def quarantine_customers(raw: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- products
 
-def _price_parts(specs: Column) -> dict[str, Column]:
-    v = single_json(specs)
-    is_object = variant_kind(v) == "object"
-    price = F.when(is_object, F.variant_get(v, "$.price", "variant"))
-    kind = variant_kind(price)
+def with_price_parts(df: DataFrame, specs: str = "specs") -> DataFrame:
+    """Add ``_price`` (DECIMAL(10,2) or null) and ``_price_problem`` from a JSON specs column.
+
+    The specs text is parsed once per row; each later column refers to the
+    previous ones instead of repeating the parse, which keeps the generated
+    code small.  The price is the ``price`` key of a JSON object, as a JSON
+    number or a string holding a plain decimal, rounded half away from zero
+    to 2 decimals; more than 8 integer digits does not fit.
+    """
+    v = F.col("_v")
+    price = F.col("_pv")
+    kind = F.col("_pk")
     text = F.try_variant_get(price, "$", "string")
-    numeric = (kind == "number") | ((kind == "string") & text.rlike(PLAIN_DECIMAL))
-    exact = (F.when(kind == "number", F.try_variant_get(price, "$", "decimal(38,18)"))
-             .when(numeric, text.try_cast("decimal(38,18)")))
-    # Spark rounds decimals half away from zero; 8 integer digits fit DECIMAL(10,2).
-    rounded = F.round(exact, 2).try_cast("decimal(10,2)")
-    return {"object": is_object, "kind": kind, "numeric": numeric, "price": rounded}
-
-
-def price_from_specs(specs: Column) -> Column:
-    """Decimal(10,2) unit price from the ``price`` key of a JSON specs object."""
-    p = _price_parts(specs)
-    return F.when(p["numeric"], p["price"])
-
-
-def price_problem(specs: Column) -> Column:
-    """Why no price could be read: no_specs, bad_json, no_price, out_of_range, not_numeric."""
-    p = _price_parts(specs)
-    return (F.when(specs.isNull(), F.lit("no_specs"))
-            .when(~F.coalesce(p["object"], F.lit(False)), F.lit("bad_json"))
-            .when(p["kind"].isNull() | (p["kind"] == "null"), F.lit("no_price"))
-            .when(p["numeric"] & p["price"].isNull(), F.lit("out_of_range"))
-            .when(~p["numeric"], F.lit("not_numeric")))
+    staged = (df.withColumn("_v", single_json(F.col(specs)))
+              .withColumn("_obj", variant_kind(v) == "object")
+              .withColumn("_pv", F.when(F.col("_obj"), F.variant_get(v, "$.price", "variant")))
+              .withColumn("_pk", variant_kind(price))
+              .withColumn("_num", (kind == "number") | ((kind == "string") & text.rlike(PLAIN_DECIMAL)))
+              .withColumn("_exact", F.when(kind == "number", F.try_variant_get(price, "$", "decimal(38,18)"))
+                          .when(F.col("_num"), text.try_cast("decimal(38,18)")))
+              .withColumn("_price", F.when(F.col("_num"),
+                                           F.round(F.col("_exact"), 2).try_cast("decimal(10,2)"))))
+    problem = (F.when(F.col(specs).isNull(), F.lit("no_specs"))
+               .when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit("bad_json"))
+               .when(kind.isNull() | (kind == "null"), F.lit("no_price"))
+               .when(F.col("_num") & F.col("_price").isNull(), F.lit("out_of_range"))
+               .when(~F.col("_num"), F.lit("not_numeric")))
+    return (staged.withColumn("_price_problem", problem)
+            .drop("_v", "_obj", "_pv", "_pk", "_num", "_exact"))
 
 
 def standardize_category(category: Column) -> Column:
@@ -108,10 +109,10 @@ def standardize_category(category: Column) -> Column:
 
 def standardize_products(raw: DataFrame, run_time) -> DataFrame:
     """Silver product catalog: one row per input row, category and price conformed."""
-    return raw.select(
+    return with_price_parts(raw).select(
         "product_id", "product_name",
         standardize_category(F.col("category")).alias("standardize_cat"),
-        price_from_specs(F.col("specs")).alias("unit_price"),
+        F.col("_price").alias("unit_price"),
         "updated_at",
         _ts(run_time).alias("ingestion_dt"),
     )
@@ -119,7 +120,7 @@ def standardize_products(raw: DataFrame, run_time) -> DataFrame:
 
 def quarantine_prices(raw: DataFrame) -> DataFrame:
     """Product rows without a readable price, with the reason."""
-    return (raw.withColumn("reason", price_problem(F.col("specs")))
+    return (with_price_parts(raw).withColumnRenamed("_price_problem", "reason")
             .filter(F.col("reason").isNotNull())
             .select("product_id", "updated_at", "specs", "reason"))
 

@@ -86,6 +86,38 @@ def quarantine_bad_prices(spark: SparkSession, tables: str) -> DataFrame:
     return write_table(out, f"{job_dir(spark, tables, 'quarantine_bad_prices')}/quarantine/products")
 
 
+_PRICE_PARTS_SQL = r"""
+WITH p AS (
+  SELECT *, coalesce(CASE WHEN json_valid(specs) THEN json_type(specs) = 'OBJECT' END, false) AS obj
+  FROM stg_products_nested),
+q AS (
+  SELECT *, CASE WHEN obj THEN json_type(specs, '$.price') END AS pk,
+            CASE WHEN obj THEN json_extract_string(specs, '$.price') END AS pt FROM p),
+r AS (
+  SELECT *, coalesce(pk IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            OR (pk = 'VARCHAR' AND regexp_matches(pt, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')),
+            false) AS num FROM q)
+SELECT *, CASE WHEN num THEN TRY_CAST(round(TRY_CAST(pt AS DECIMAL(38,18)), 2) AS DECIMAL(10,2))
+          END AS price FROM r
+"""
+
+STANDARDIZE_PRODUCTS_SQL = f"""
+SELECT product_id, product_name,
+  CASE WHEN category IN ('Cell Phones', 'Mobile Devs') THEN 'Electronics - Mobile'
+       WHEN category IS NULL THEN 'Uncategorized' ELSE category END AS standardize_cat,
+  price AS unit_price, updated_at, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS ingestion_dt
+FROM ({_PRICE_PARTS_SQL})
+"""
+
+QUARANTINE_BAD_PRICES_SQL = f"""
+SELECT product_id, updated_at, specs,
+  CASE WHEN specs IS NULL THEN 'no_specs' WHEN NOT obj THEN 'bad_json'
+       WHEN pk IS NULL OR pk = 'NULL' THEN 'no_price'
+       WHEN num THEN 'out_of_range' ELSE 'not_numeric' END AS reason
+FROM ({_PRICE_PARTS_SQL}) WHERE price IS NULL
+"""
+
+
 def enrich_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Silver orders_enriched."""
     return write_table(_silver_lines(spark, tables),

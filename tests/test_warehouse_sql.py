@@ -10,6 +10,8 @@ CASES = {
     "clean_customers": (w.clean_customers, w.CLEAN_CUSTOMERS_SQL),
     "quarantine_bad_customers": (w.quarantine_bad_customers, w.QUARANTINE_BAD_CUSTOMERS_SQL),
     "enrich_orders": (w.enrich_orders, w.ENRICH_ORDERS_SQL),
+    "standardize_products": (w.standardize_products, w.STANDARDIZE_PRODUCTS_SQL),
+    "quarantine_bad_prices": (w.quarantine_bad_prices, w.QUARANTINE_BAD_PRICES_SQL),
     "orphan_order_items": (w.orphan_order_items, w.ORPHAN_ORDER_ITEMS_SQL),
     "sessionize_clicks": (w.sessionize_clicks, w.SESSIONIZE_CLICKS_SQL),
     "daily_sales_totals": (w.daily_sales_totals, w.DAILY_SALES_TOTALS_SQL),
@@ -27,3 +29,10 @@ def test_matches_sql(spark, request, name, folder):
     job, sql = CASES[name]
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), path, sql)
+
+
+def test_prices_on_sf01(spark):
+    import os
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_same(w.standardize_products(spark, path), path, w.STANDARDIZE_PRODUCTS_SQL)
+    assert_same(w.quarantine_bad_prices(spark, path), path, w.QUARANTINE_BAD_PRICES_SQL)
