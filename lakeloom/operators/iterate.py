@@ -33,5 +33,14 @@ def sized_for_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Data
     return F.broadcast(df) if df.count() <= limit else df
 
 
-def is_empty(df: DataFrame) -> bool:
-    return df.isEmpty()
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    For CPU-heavy per-row work on a few large files (one Parquet row group is
+    one task).  Large inputs already have more splits than cores and are
+    left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
