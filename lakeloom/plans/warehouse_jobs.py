@@ -40,11 +40,13 @@ def clean_customers(spark: SparkSession, tables: str) -> DataFrame:
     return write_table(out, f"{job_dir(spark, tables, 'clean_customers')}/silver/customers_master")
 
 
-CLEAN_CUSTOMERS_SQL = """
+def clean_customers_sql(extract: str, run_time: str) -> str:
+    """Silver customers of one extract in SQL (``extract`` and ``run_time`` as ISO text)."""
+    return f"""
 WITH conv AS (
   SELECT *, CASE WHEN regexp_matches(trim(customer_id), '^[0-9]+$')
                  THEN TRY_CAST(trim(customer_id) AS INTEGER) END AS cid
-  FROM stg_customers_raw WHERE extract_date = DATE '2026-07-01'),
+  FROM stg_customers_raw WHERE extract_date = DATE '{extract}'),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY cid ORDER BY email DESC NULLS LAST,
             phone DESC NULLS LAST, full_address_messy DESC NULLS LAST) AS rn
@@ -53,11 +55,14 @@ SELECT cid AS customer_id, email,
        CASE WHEN phone IS NULL OR phone = '' THEN 'N/A' ELSE phone END AS cleaned_phone,
        trim(split_part(full_address_messy, ',', 2)) AS city,
        trim(split_part(full_address_messy, ',', 3)) AS country,
-       TIMESTAMPTZ '2026-07-01 00:00:00+00' AS ingestion_dt
+       TIMESTAMPTZ '{run_time}+00' AS ingestion_dt
 FROM ranked WHERE rn = 1
 """
 
 
+CLEAN_CUSTOMERS_SQL = clean_customers_sql("2026-07-01", "2026-07-01 00:00:00")
+
+
 def quarantine_bad_customers(spark: SparkSession, tables: str) -> DataFrame:
     """Raw customer rows of every extract whose id does not convert."""
     out = wh.quarantine_customers(read_table(spark, tables, "stg_customers_raw"))
@@ -388,3 +393,93 @@ WHERE c.country = 'Norway' AND e.gross_sales_line_total IS NOT NULL
 GROUP BY c.customer_id
 """
 
+
+
+# ------------------------------------------------------ SQL of the dimensions
+
+def _latest_sql(rows: str) -> str:
+    return f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+               ORDER BY updated_at DESC) AS rn FROM ({rows})) WHERE rn = 1"""
+
+
+
+def _product_dim_sql(overwrite: bool) -> str:
+    run1 = f"SELECT * FROM ({STANDARDIZE_PRODUCTS_SQL}) WHERE updated_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'"
+    run2 = STANDARDIZE_PRODUCTS_SQL
+    keys = f"""
+WITH l1 AS ({_latest_sql(run1)}), l2 AS ({_latest_sql(run2)}),
+d1 AS (SELECT row_number() OVER (ORDER BY product_id) AS product_sk, product_id, product_name,
+              standardize_cat AS category, unit_price AS current_price FROM l1),
+d2 AS (SELECT * FROM d1 UNION ALL
+       SELECT (SELECT coalesce(max(product_sk), 0) FROM d1) + row_number() OVER (ORDER BY product_id),
+              product_id, product_name, standardize_cat, unit_price
+       FROM l2 WHERE product_id NOT IN (SELECT product_id FROM d1))"""
+    if not overwrite:
+        return keys + "\nSELECT * FROM d2"
+    return keys + """
+SELECT d2.product_sk, d2.product_id, l2.product_name, l2.standardize_cat AS category,
+       l2.unit_price AS current_price FROM d2 JOIN l2 USING (product_id)"""
+
+
+LOAD_PRODUCT_DIM_SQL = _product_dim_sql(False)
+LOAD_PRODUCT_DIM_OVERWRITE_SQL = _product_dim_sql(True)
+
+_DIM1 = f"""SELECT row_number() OVER (ORDER BY customer_id) AS customer_sk, customer_id, email, city, country,
+  DATE '2026-06-01' AS start_date, DATE '9999-12-31' AS end_date, true AS is_current
+  FROM ({clean_customers_sql('2026-06-01', '2026-06-01 00:00:00')})"""
+
+CHANGED_CUSTOMERS_SQL = f"""
+WITH d AS ({_DIM1}), s AS ({CLEAN_CUSTOMERS_SQL})
+SELECT s.customer_id, s.email, s.city, s.country, d.customer_sk AS existing_sk_to_expire
+FROM s JOIN d ON s.customer_id = d.customer_id AND d.is_current
+WHERE NOT (s.email IS NOT DISTINCT FROM d.email AND s.city IS NOT DISTINCT FROM d.city
+           AND s.country IS NOT DISTINCT FROM d.country)
+"""
+
+NEW_CUSTOMERS_SQL = f"""
+WITH d AS ({_DIM1}), s AS ({CLEAN_CUSTOMERS_SQL})
+SELECT * FROM s WHERE customer_id NOT IN (SELECT customer_id FROM d)
+"""
+
+EXPIRE_CUSTOMER_VERSIONS_SQL = f"""
+WITH d AS ({_DIM1}), c AS ({CHANGED_CUSTOMERS_SQL})
+SELECT customer_sk, customer_id, email, city, country, start_date,
+  CASE WHEN customer_sk IN (SELECT existing_sk_to_expire FROM c) THEN DATE '2026-06-30' ELSE end_date END AS end_date,
+  CASE WHEN customer_sk IN (SELECT existing_sk_to_expire FROM c) THEN false ELSE is_current END AS is_current
+FROM d
+"""
+
+LOAD_CUSTOMER_DIM_SCD2_SQL = f"""
+WITH d AS ({_DIM1}), c AS ({CHANGED_CUSTOMERS_SQL}), n AS ({NEW_CUSTOMERS_SQL}),
+a AS (SELECT customer_id, email, city, country FROM c UNION ALL SELECT customer_id, email, city, country FROM n)
+SELECT * FROM ({EXPIRE_CUSTOMER_VERSIONS_SQL})
+UNION ALL
+SELECT (SELECT max(customer_sk) FROM d) + row_number() OVER (ORDER BY customer_id), customer_id, email, city,
+       country, DATE '2026-07-01', DATE '9999-12-31', true FROM a
+"""
+
+WAREHOUSE_FULL_LOAD_SQL = f"""
+WITH e AS ({ENRICH_ORDERS_SQL}),
+p AS (SELECT row_number() OVER (ORDER BY product_id) AS product_sk, product_id
+      FROM ({_latest_sql(STANDARDIZE_PRODUCTS_SQL)})),
+c AS (SELECT row_number() OVER (ORDER BY customer_id) AS customer_sk, customer_id FROM ({CLEAN_CUSTOMERS_SQL}))
+SELECT e.order_id, CAST(strftime(e.order_date, '%Y%m%d') AS INTEGER) AS date_key,
+       coalesce(c.customer_sk, -1) AS customer_sk, coalesce(p.product_sk, -1) AS product_sk,
+       e.quantity, e.gross_sales_line_total AS sales_amount
+FROM e LEFT JOIN c ON c.customer_id = e.customer_id LEFT JOIN p ON p.product_id = e.product_id
+"""
+
+
+def _profile_sql(table: str, key: str, text_key: bool) -> str:
+    missing = f"{key} IS NULL" + (f" OR trim({key}) = ''" if text_key else "")
+    return f"""SELECT '{table}' AS table_name, count(*) AS rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+  count(*) FILTER (WHERE {missing}) AS missing_key FROM {table}"""
+
+
+RAW_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join([
+    _profile_sql("stg_orders", "order_id", False),
+    _profile_sql("stg_order_items", "order_id", False),
+    _profile_sql("stg_customers_raw", "customer_id", True),
+    _profile_sql("stg_products_nested", "product_id", False),
+    _profile_sql("stg_web_clickstream", "cookie_id", True)])

@@ -17,6 +17,14 @@ CASES = {
     "daily_sales_totals": (w.daily_sales_totals, w.DAILY_SALES_TOTALS_SQL),
     "assign_surrogate_keys": (w.assign_surrogate_keys, w.ASSIGN_SURROGATE_KEYS_SQL),
     "max_measure_for_entity": (w.max_measure_for_entity, w.MAX_MEASURE_FOR_ENTITY_SQL),
+    "load_product_dim": (w.load_product_dim, w.LOAD_PRODUCT_DIM_SQL),
+    "load_product_dim_overwrite": (w.load_product_dim_overwrite, w.LOAD_PRODUCT_DIM_OVERWRITE_SQL),
+    "changed_customers": (w.changed_customers, w.CHANGED_CUSTOMERS_SQL),
+    "new_customers": (w.new_customers, w.NEW_CUSTOMERS_SQL),
+    "expire_customer_versions": (w.expire_customer_versions, w.EXPIRE_CUSTOMER_VERSIONS_SQL),
+    "load_customer_dim_scd2": (w.load_customer_dim_scd2, w.LOAD_CUSTOMER_DIM_SCD2_SQL),
+    "warehouse_full_load": (w.warehouse_full_load, w.WAREHOUSE_FULL_LOAD_SQL),
+    "raw_quality_summary": (w.raw_quality_summary, w.RAW_QUALITY_SUMMARY_SQL),
     "describe_tables": (q.describe_tables, q.DESCRIBE_TABLES_SQL),
     "run_readonly_sql": (q.run_readonly_sql, q.RUN_READONLY_SQL_SQL),
     "preview_rows": (q.preview_rows, q.PREVIEW_ROWS_SQL),
