@@ -62,16 +62,21 @@ def single_json(col: Column) -> Column:
     return F.when((n1 == 1) & (n2 == 2), F.variant_get(w1, "$[0]", "variant"))
 
 
+# JSON kind of each leading type word that ``schema_of_variant`` reports for parsed JSON.
+_VARIANT_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean",
+                  "VOID": "null", "BIGINT": "number", "INT": "number", "SMALLINT": "number",
+                  "TINYINT": "number", "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number"}
+
+
 def variant_kind(v: Column) -> Column:
-    """Coarse JSON type of a VARIANT: object, array, string, number, boolean, null."""
-    sch = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None))
-            .when(F.is_variant_null(v), F.lit("null"))
-            .when(sch.startswith("OBJECT"), F.lit("object"))
-            .when(sch.startswith("ARRAY"), F.lit("array"))
-            .when(sch == "STRING", F.lit("string"))
-            .when(sch == "BOOLEAN", F.lit("boolean"))
-            .otherwise(F.lit("number")))
+    """Coarse JSON type of a VARIANT: object, array, string, number, boolean, null (SQL null for SQL null).
+
+    The value is referenced once, so that plans which substitute this
+    expression into later filters stay small.
+    """
+    tag = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    kinds = F.create_map(*[F.lit(x) for kv in _VARIANT_KINDS.items() for x in kv])
+    return F.try_element_at(kinds, F.coalesce(tag, F.lit("")))
 
 
 def variant_text(v: Column) -> Column:

@@ -40,6 +40,20 @@ class LeadSentenceModel:
         return out
 
 
+def ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Workers then need no installed copy of the package to run the prompt
+    chains (a caller's own model must still be picklable).
+    """
+    import lakeloom
+    from pyspark import cloudpickle
+    try:
+        cloudpickle.register_pickle_by_value(lakeloom)
+    except ValueError:
+        pass
+
+
 def _format(template: str, row: dict) -> str:
     return template.format(**{k: ("" if v is None else v) for k, v in row.items()})
 
@@ -51,6 +65,7 @@ def apply_prompts(rows: DataFrame, stages: Sequence[tuple[str, str]], model: Mod
     Templates use ``{column}`` for input columns and ``{stage_name}`` for an
     earlier stage's reply.  Output: ``key``, the stage columns, ``error``.
     """
+    ship_by_value()
     names = [n for n, _ in stages]
     schema = T.StructType([rows.schema[key]] + [T.StructField(n, T.StringType()) for n in names]
                           + [T.StructField("error", T.StringType())])
