@@ -27,12 +27,17 @@ def _number_within(df: DataFrame, key: str, order: str, chunk: str, out: str) ->
             .drop("_local", "_off"))
 
 
-def session_hits(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """Each usable hit with the start time of the session it belongs to.
+def session_pages(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """(cookie_id, session_start, page_url, _first, _last): each page of each session.
 
     Hits with a null or empty cookie or a null time are ignored.  A hit more
     than ``gap_seconds`` after the cookie's previous hit opens a session; a
     gap of exactly ``gap_seconds`` continues it and equal times stay together.
+
+    The hits are shuffled once, by (cookie, day).  Right after the windows
+    they are reduced to one row per (cookie, day, open session, page); the
+    session that a day's first hits continue from earlier days is resolved
+    on per-(cookie, day) summaries of those rows.
     """
     hits = (clicks.filter(F.col("cookie_id").isNotNull() & (F.col("cookie_id") != "")
                           & F.col("timestamp_utc").isNotNull())
@@ -49,14 +54,16 @@ def session_hits(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> D
                            | ((F.unix_micros("ts") - F.unix_micros(prev)) > gap_us))
                .withColumn("_open", F.max(F.when(F.col("_start"), F.col("ts"))).over(
                    in_day.rowsBetween(Window.unboundedPreceding, 0))))
-    carried = (flagged.groupBy("cookie_id", "_day")
-               .agg(F.max("_open").alias("_last_open"))
+    # _open is null only for a day's hits before its first session start.
+    pieces = (flagged.groupBy("cookie_id", "_day", "_open", "page_url")
+              .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last")))
+    carried = (pieces.groupBy("cookie_id", "_day").agg(F.max("_open").alias("_last_open"))
                .select("cookie_id", "_day",
                        F.max("_last_open").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
                        .alias("_carry")))
-    return (flagged.join(carried, ["cookie_id", "_day"])
-            .select("cookie_id", "ts", "page_url",
-                    F.coalesce("_open", "_carry").alias("session_start")))
+    return (pieces.join(carried, ["cookie_id", "_day"])
+            .select("cookie_id", F.coalesce("_open", "_carry").alias("session_start"),
+                    "page_url", "_first", "_last"))
 
 
 def sessionize(clicks: DataFrame, run_time, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -67,9 +74,9 @@ def sessionize(clicks: DataFrame, run_time, gap_seconds: int = DEFAULT_GAP_SECON
     whole seconds between the start and end truncated to the second.
     Repeated rows and arrival order do not change the result.
     """
-    hits = session_hits(clicks, gap_seconds)
-    sessions = (hits.groupBy("cookie_id", "session_start")
-                .agg(F.max("ts").alias("session_end_utc"),
+    pages = session_pages(clicks, gap_seconds)
+    sessions = (pages.groupBy("cookie_id", "session_start")
+                .agg(F.max("_last").alias("session_end_utc"),
                      F.countDistinct("page_url").alias("total_pages_viewed"))
                 .withColumn("_day", F.to_date("session_start")))
     numbered = _number_within(sessions, "cookie_id", "session_start", "_day", "_no")
