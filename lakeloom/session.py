@@ -39,10 +39,25 @@ def build_session(master: str | None = None, app_name: str = "lakeloom",
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    apply_job_settings(spark)
     return spark
 
 
+# Settings every job relies on: UTC calendar dates, and the last value of a
+# repeated JSON key (as standard JSON parsers keep it).
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    """Set the session settings the jobs rely on (see ``JOB_SETTINGS``)."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster's settings.
 

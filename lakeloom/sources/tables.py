@@ -101,7 +101,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema when known."""
+    """Read ``<folder>/<name>.parquet`` with its declared schema when known.
+
+    Every job reads its inputs through here, so this is also where the
+    session settings the jobs rely on are applied (UTC dates, last value of
+    a repeated JSON key).
+    """
+    from lakeloom.session import apply_job_settings
+    apply_job_settings(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
