@@ -29,9 +29,18 @@ def mint(x: Column, namespace: str = NAMESPACE) -> Column:
     return F.concat(F.lit(namespace), F.replace(x, F.lit(" "), F.lit("_")))
 
 
-def _triple(s: Column, p: Column, o: Column, literal: bool) -> list[Column]:
+def _triple(s: Column, p: Column, o: Column, literal: bool, datatype: Column | None = None) -> list[Column]:
+    dt = datatype if datatype is not None else F.lit(None).cast("string")
     return [s.alias("subject"), p.alias("predicate"), o.alias("object"),
-            F.lit(literal).alias("is_literal"), F.lit(None).cast("string").alias("datatype")]
+            F.lit(literal).alias("is_literal"), dt.alias("datatype")]
+
+
+def _datatype_of(key: Column, datatypes: dict[str, str] | None) -> Column | None:
+    """XSD datatype IRI of a property key from a caller's key-to-type mapping."""
+    if not datatypes:
+        return None
+    m = F.create_map(*[F.lit(x) for kv in datatypes.items() for x in kv])
+    return F.try_element_at(m, key)
 
 
 def _nodes(docs: DataFrame) -> DataFrame:
@@ -55,12 +64,15 @@ def node_triples(docs: DataFrame, namespace: str = NAMESPACE, distinct: bool = T
 
 
 def node_property_triples(docs: DataFrame, namespace: str = NAMESPACE,
-                          distinct: bool = True) -> DataFrame:
-    """One literal triple per node property with a key and a value."""
+                          distinct: bool = True, datatypes: dict[str, str] | None = None) -> DataFrame:
+    """One literal triple per node property with a key and a value.
+
+    ``datatypes`` maps property keys to XSD datatype IRIs for typed literals.
+    """
     p = (_nodes(docs).select("id", F.inline_outer("properties"))
          .filter(F.col("key").isNotNull() & F.col("value").isNotNull()))
     out = p.select(*_triple(mint(F.col("id"), namespace), mint(F.col("key"), namespace),
-                            F.col("value"), True))
+                            F.col("value"), True, _datatype_of(F.col("key"), datatypes)))
     return out.distinct() if distinct else out
 
 
@@ -73,20 +85,24 @@ def relation_triples(docs: DataFrame, namespace: str = NAMESPACE, distinct: bool
 
 
 def relation_property_triples(docs: DataFrame, namespace: str = NAMESPACE,
-                              distinct: bool = True) -> DataFrame:
+                              distinct: bool = True, datatypes: dict[str, str] | None = None) -> DataFrame:
     """Each relationship property attached to the source node as ``<type>_<key>``."""
     p = (_relations(docs).select("source", "type", F.inline_outer("properties"))
          .filter(F.col("key").isNotNull() & F.col("value").isNotNull()))
     pred = F.concat(F.lit(namespace), F.replace(F.col("type"), F.lit(" "), F.lit("_")), F.lit("_"),
                     F.replace(F.col("key"), F.lit(" "), F.lit("_")))
-    out = p.select(*_triple(mint(F.col("source"), namespace), pred, F.col("value"), True))
+    out = p.select(*_triple(mint(F.col("source"), namespace), pred, F.col("value"), True,
+                            _datatype_of(F.col("key"), datatypes)))
     return out.distinct() if distinct else out
 
 
-def build_rdf(docs: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
+def build_rdf(docs: DataFrame, namespace: str = NAMESPACE,
+              datatypes: dict[str, str] | None = None) -> DataFrame:
     """The merged triple set of all documents: one union, then one distinct."""
-    parts = [f(docs, namespace, distinct=False) for f in
-             (node_triples, node_property_triples, relation_triples, relation_property_triples)]
+    parts = [node_triples(docs, namespace, distinct=False),
+             node_property_triples(docs, namespace, distinct=False, datatypes=datatypes),
+             relation_triples(docs, namespace, distinct=False),
+             relation_property_triples(docs, namespace, distinct=False, datatypes=datatypes)]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
@@ -191,8 +207,9 @@ def _replace_all(x: Column, pairs: list[tuple[str, str]]) -> Column:
 def ntriples_lines(triples: DataFrame) -> DataFrame:
     """One N-Triples line per triple (also valid Turtle), distinct."""
     iri = lambda c: F.concat(F.lit("<"), _replace_all(c, IRI_ESCAPES), F.lit(">"))
-    obj = F.when(F.col("is_literal"),
-                 F.concat(F.lit('"'), _replace_all(F.col("object"), LITERAL_ESCAPES), F.lit('"'))
-                 ).otherwise(iri(F.col("object")))
+    literal = F.concat(F.lit('"'), _replace_all(F.col("object"), LITERAL_ESCAPES), F.lit('"'))
+    typed = F.when(F.col("datatype").isNotNull(),
+                   F.concat(literal, F.lit("^^"), iri(F.col("datatype")))).otherwise(literal)
+    obj = F.when(F.col("is_literal"), typed).otherwise(iri(F.col("object")))
     line = F.concat_ws(" ", iri(F.col("subject")), iri(F.col("predicate")), obj, F.lit("."))
     return triples.select(line.alias("line")).distinct()

@@ -28,3 +28,28 @@ def test_matches_sql(spark, request, name, folder):
     job, sql = CASES[name]
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), path, sql)
+
+
+def test_ntriples_escapes_and_types(spark):
+    from lakeloom.operators import graph as g
+    # Made-up triples for the test.
+    rows = [("http://example.org/ontology/A B", "http://p/x", 'say "hi"\nnow\\', True, None),
+            ("http://example.org/ontology/C", "http://p/y", "http://example.org/ontology/D|E", False, None),
+            ("http://example.org/ontology/C", "http://p/n", "5", True, "http://www.w3.org/2001/XMLSchema#integer")]
+    df = spark.createDataFrame(rows, "subject string, predicate string, object string, is_literal boolean, datatype string")
+    got = sorted(r.line for r in g.ntriples_lines(df).collect())
+    assert got == sorted([
+        '<http://example.org/ontology/A%20B> <http://p/x> "say \\"hi\\"\\nnow\\\\" .',
+        "<http://example.org/ontology/C> <http://p/y> <http://example.org/ontology/D%7CE> .",
+        '<http://example.org/ontology/C> <http://p/n> "5"^^<http://www.w3.org/2001/XMLSchema#integer> .'])
+
+
+def test_property_datatypes(spark, sf001):
+    from lakeloom.operators import graph as g
+    from pyspark.sql import functions as F
+    docs = spark.read.parquet(f"{sf001}/graph_documents.parquet")
+    keys = [r.key for r in docs.select(F.inline("nodes")).select(F.inline("properties")).select("key")
+            .distinct().limit(1).collect()]
+    typed = g.build_rdf(docs, datatypes={keys[0]: "http://www.w3.org/2001/XMLSchema#string"})
+    assert typed.filter(F.col("datatype").isNotNull()).count() > 0
+    assert typed.filter(F.col("datatype").isNotNull() & ~F.col("is_literal")).count() == 0
