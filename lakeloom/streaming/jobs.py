@@ -6,15 +6,15 @@ All of them follow one restart-safe pattern on Structured Streaming:
   ``batch_id=<id>`` with overwrite, so a batch replayed after a failure
   replaces its own rows instead of adding them twice;
 * outputs are recomputed from the store, only for the keys the batch
-  touched, and written into hash-bucket (or date) partitions with dynamic
-  partition overwrite, so the sink holds each result once and the job never
-  overwrites a path it is reading;
+  touched (cookies, conversations, days), and written as that batch's
+  version of those keys; readers take the latest version per key, so the
+  sink holds each result once and no job overwrites a path it reads;
 * the query's checkpoint (under the caller's state folder, which must be
   shared storage on a cluster) records which batches are done.
 
 A late hit can merge sessions and renumber a cookie's later sessions, so the
-sessions of the touched cookie buckets are recomputed with the batch
-sessionizer, which splits hot cookies by day.
+sessions of every touched cookie are recomputed with the batch sessionizer,
+which splits hot cookies by day.
 """
 
 from __future__ import annotations
@@ -27,13 +27,6 @@ from pyspark.sql import functions as F
 from lakeloom.operators import conversations, payloads, sessions, warehouse
 from lakeloom.sources.storage import path_exists
 
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(col: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>`` (a replay overwrites them)."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -56,13 +49,33 @@ def run_to_end(stream: DataFrame, process, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def latest_versions(path: str, spark: SparkSession, key: str) -> DataFrame:
+    """Rows of each ``key`` from the latest batch that wrote it (an upsert read as a view).
+
+    Each batch writes the complete current rows of the keys it touched under
+    its own ``batch_id``; the newest batch per key wins.  The per-key maximum
+    is an aggregate (partial before the shuffle), so a hot key costs one
+    small row per task.
+    """
+    rows = spark.read.parquet(path)
+    latest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, [key, "batch_id"], "left_semi").drop("batch_id")
+
+
+def _touched(batch: DataFrame, key: str) -> DataFrame:
+    # One row per key of the micro-batch: bounded by the batch, so it is broadcast.
+    return F.broadcast(batch.select(key).distinct())
+
+
 def stream_sessions(clicks: DataFrame, state_dir: str, run_time, late_after: dt.timedelta | None = None,
-                    gap_seconds: int = sessions.DEFAULT_GAP_SECONDS,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    gap_seconds: int = sessions.DEFAULT_GAP_SECONDS) -> DataFrame:
     """Keep ``user_sessions`` equal to the sessionization of all hits received so far.
 
-    With ``late_after``, hits received more than that after their time go
-    unchanged to ``late_hits`` and are not sessionized.
+    Each micro-batch recomputes the sessions of the cookies it touched (a
+    late hit can merge sessions and renumber the cookie's later ones) from
+    the stored hits of those cookies only, and writes them as that batch's
+    version.  With ``late_after``, hits received more than that after their
+    time go unchanged to ``late_hits`` and are not sessionized.
     """
     spark = clicks.sparkSession
     hits_path, out_path = f"{state_dir}/hits", f"{state_dir}/user_sessions"
@@ -74,19 +87,15 @@ def stream_sessions(clicks: DataFrame, state_dir: str, run_time, late_after: dt.
             late = F.coalesce(lateness > late_us, F.lit(False))
             write_batch(batch.filter(late), f"{state_dir}/late_hits", batch_id)
             batch = batch.filter(~late)
-        batch = batch.withColumn("_bucket", bucket_of(F.col("cookie_id"), buckets))
         write_batch(batch, hits_path, batch_id)
-        touched = batch.select("_bucket").distinct()
-        hits = read_store(spark, hits_path).join(F.broadcast(touched), "_bucket", "left_semi")
-        out = sessions.sessionize(hits, run_time, gap_seconds)
-        rewrite_partitions(out.withColumn("_bucket", bucket_of(F.col("cookie_id"), buckets)),
-                           out_path, "_bucket")
+        hits = read_store(spark, hits_path).join(_touched(batch, "cookie_id"), "cookie_id", "left_semi")
+        write_batch(sessions.sessionize(hits, run_time, gap_seconds), out_path, batch_id)
 
     run_to_end(clicks, process, f"{state_dir}/_checkpoint")
     if not path_exists(spark, out_path):
         return spark.createDataFrame([], sessions.sessionize(
             spark.createDataFrame([], clicks.schema), run_time).schema)
-    return spark.read.parquet(out_path).drop("_bucket")
+    return latest_versions(out_path, spark, "cookie_id")
 
 
 def stream_daily_sales(orders: DataFrame, items: DataFrame, test_accounts: DataFrame,
@@ -174,21 +183,22 @@ def stream_hourly_traffic(clicks: DataFrame, state_dir: str, lateness: dt.timede
     return spark.read.parquet(out).drop("batch_id")
 
 
-def stream_conversation_stops(messages: DataFrame, state_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keep one stop row per conversation current as messages arrive (upsert by bucket)."""
+def stream_conversation_stops(messages: DataFrame, state_dir: str) -> DataFrame:
+    """Keep one stop row per conversation current as messages arrive.
+
+    Each micro-batch recomputes the conversations it touched from their
+    stored messages and writes them as that batch's version.
+    """
     spark = messages.sparkSession
     store, out = f"{state_dir}/messages", f"{state_dir}/conversation_stops"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_bucket", bucket_of(F.col("conv_id"), buckets))
         write_batch(batch, store, batch_id)
-        touched = batch.select("_bucket").distinct()
-        msgs = read_store(spark, store).join(F.broadcast(touched), "_bucket", "left_semi").drop("_bucket")
-        summary = conversations.cut(msgs)[1]
-        rewrite_partitions(summary.withColumn("_bucket", bucket_of(F.col("conv_id"), buckets)), out, "_bucket")
+        msgs = read_store(spark, store).join(_touched(batch, "conv_id"), "conv_id", "left_semi")
+        write_batch(conversations.cut(msgs)[1], out, batch_id)
 
     run_to_end(messages, process, f"{state_dir}/_checkpoint")
-    return spark.read.parquet(out).drop("_bucket")
+    return latest_versions(out, spark, "conv_id")
 
 
 def stream_tool_triage(replies: DataFrame, state_dir: str) -> DataFrame:
