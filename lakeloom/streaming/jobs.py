@@ -113,15 +113,20 @@ def stream_daily_sales(orders: DataFrame, items: DataFrame, test_accounts: DataF
     def recompute(days: DataFrame) -> None:
         if not (path_exists(spark, o_path) and path_exists(spark, i_path)):
             return
-        lines = warehouse.enrich_orders(read_store(spark, o_path), read_store(spark, i_path),
-                                        test_accounts, run_time)
+        # Only the stored headers of the touched days, and only their lines, are joined.
+        heads = (read_store(spark, o_path)
+                 .withColumn("_day", F.coalesce(F.to_date("order_date").cast("string"), F.lit("none")))
+                 .join(days, "_day", "left_semi").drop("_day"))
+        lines_in = read_store(spark, i_path).join(heads.select("order_id").distinct(), "order_id", "left_semi")
+        lines = warehouse.enrich_orders(heads, lines_in, test_accounts, run_time)
         day_key = F.coalesce(F.col("order_date").cast("string"), F.lit("none"))
-        lines = lines.withColumn("_day", day_key).join(F.broadcast(days), "_day", "left_semi")
         daily = warehouse.daily_sales(lines, country).withColumn("_day", day_key)
         rewrite_partitions(daily, out_path, "_day")
 
     def day_of(df: DataFrame) -> DataFrame:
-        return df.select(F.coalesce(F.to_date("order_date").cast("string"), F.lit("none")).alias("_day")).distinct()
+        # One row per day touched by the batch: bounded by the number of days.
+        return F.broadcast(df.select(F.coalesce(F.to_date("order_date").cast("string"),
+                                                F.lit("none")).alias("_day")).distinct())
 
     def process_orders(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, o_path, batch_id)
