@@ -81,8 +81,10 @@ def warehouse_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     """Output folder of one job over one input folder.
 
-    Keyed by the input folder, so runs over different inputs never share
-    state, while a rerun over the same input finds its earlier output.
+    Keyed by the input folder and the package version, so runs over
+    different inputs (or by another version) never share state, while a
+    rerun over the same input finds its earlier output.
     """
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    from lakeloom import __version__
+    key = hashlib.sha1(f"{os.path.abspath(source_dir)}|{__version__}".encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/lakeloom/{key}/{job}"
