@@ -46,3 +46,9 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one column of text as plain text files, one line per row."""
     df.select(column).write.mode("overwrite").text(path)
+
+
+def write_text_per_key(df: DataFrame, key: str, column: str, path: str) -> None:
+    """Write ``column`` as text with one folder, holding one file, per value of ``key``."""
+    (df.select(key, column).repartition(key)
+     .write.mode("overwrite").partitionBy(key).text(path))
