@@ -147,44 +147,63 @@ def stream_hourly_traffic(clicks: DataFrame, state_dir: str, lateness: dt.timede
                           ) -> DataFrame:
     """Append each closed UTC hour's hits, distinct cookies and error hits to ``hourly_traffic``.
 
-    Hits received more than ``lateness`` after their time are dropped.  An
-    hour is closed once a hit was received ``lateness`` after its end; since
-    later hits of that hour would be dropped, its counts are then final and
-    written once.  Hours still open when the input ends are written last.
+    Hits received more than ``lateness`` after their time are dropped.  The
+    arrival mark is the latest ``received_at`` seen; an hour is closed once
+    its end plus ``lateness`` is at or before the mark, since any later hit
+    of it would be dropped.  Each batch aggregates only the hits of hours
+    that close between the previous mark and its own (a time-range filter
+    that Parquet statistics prune), so every hour is written exactly once,
+    and a replayed batch writes the same hours again.  Hours still open when
+    the input ends are written last.
     """
     spark = clicks.sparkSession
     lag_us = int(lateness.total_seconds() * 1_000_000)
-    store, out = f"{state_dir}/hits", f"{state_dir}/hourly_traffic"
+    hour_us = 3_600_000_000
+    store, marks, out = f"{state_dir}/hits", f"{state_dir}/marks", f"{state_dir}/hourly_traffic"
 
-    def hours(upto: Column | None, batch_id) -> None:
+    def previous_mark(batch_id) -> int | None:
+        if not path_exists(spark, marks):
+            return None
+        done = spark.read.parquet(marks).filter(F.col("batch_id").cast("string") != str(batch_id))
+        return done.agg(F.max("mark")).first()[0]
+
+    def write_hours(lo_end: int | None, hi_end: int | None, batch_id) -> None:
+        ts = F.unix_micros("timestamp_utc")
         hits = read_store(spark, store)
+        if lo_end is not None:
+            hits = hits.filter(ts >= F.lit(lo_end - hour_us))
+        if hi_end is not None:
+            hits = hits.filter(ts < F.lit(hi_end))
         agg = (hits.groupBy(F.window("timestamp_utc", "1 hour").alias("w"))
                .agg(F.count(F.lit(1)).alias("hits"),
                     F.countDistinct(F.when(F.col("cookie_id") != "", F.col("cookie_id"))).alias("distinct_cookies"),
                     F.count(F.when(F.col("http_status") >= 400, 1)).alias("error_hits"))
                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                        "hits", "distinct_cookies", "error_hits"))
-        if upto is not None:
-            agg = agg.filter(F.unix_micros("window_end") + lag_us <= upto)
-        if path_exists(spark, out):
-            # Hours written by earlier batches; this batch's own partition is
-            # pruned from the read because a replay overwrites it.
-            done = (spark.read.parquet(out).filter(F.col("batch_id").cast("string") != str(batch_id))
-                    .select("window_start"))
-            agg = agg.join(done, "window_start", "left_anti")
+        end = F.unix_micros("window_end")
+        if lo_end is not None:
+            agg = agg.filter(end > F.lit(lo_end))
+        if hi_end is not None:
+            agg = agg.filter(end <= F.lit(hi_end))
         write_batch(agg, out, batch_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         kept = batch.filter(F.col("timestamp_utc").isNotNull()
                             & ((F.unix_micros("received_at") - F.unix_micros("timestamp_utc")) <= lag_us))
         write_batch(kept, store, batch_id)
-        mark = read_store(spark, store).agg(F.max(F.unix_micros("received_at"))).first()[0]
+        prev = previous_mark(batch_id)
+        newest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        seen = [x for x in (prev, newest) if x is not None]
+        mark = max(seen) if seen else None
+        spark.createDataFrame([(mark,)], "mark long").write.mode("overwrite").parquet(
+            f"{marks}/batch_id={batch_id}")
         if mark is not None:
-            hours(F.lit(mark), batch_id)
+            write_hours(None if prev is None else prev - lag_us, mark - lag_us, batch_id)
 
     run_to_end(clicks, process, f"{state_dir}/_checkpoint")
     if path_exists(spark, store):
-        hours(None, "final")
+        last = previous_mark("final")
+        write_hours(None if last is None else last - lag_us, None, "final")
     return spark.read.parquet(out).drop("batch_id")
 
 
