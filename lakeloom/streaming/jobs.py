@@ -59,7 +59,8 @@ def latest_versions(path: str, spark: SparkSession, key: str) -> DataFrame:
     """
     rows = spark.read.parquet(path)
     latest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, [key, "batch_id"], "left_semi").drop("batch_id")
+    cols = [c for c in rows.columns if c != "batch_id"]
+    return rows.join(latest, [key, "batch_id"], "left_semi").select(*cols)
 
 
 def _touched(batch: DataFrame, key: str) -> DataFrame:
