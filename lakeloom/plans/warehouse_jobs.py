@@ -218,10 +218,11 @@ def _product_dimension(spark: SparkSession, tables: str, overwrite: bool) -> Dat
     for number, rows in enumerate(runs, start=1):
         snapshot = f"{base}/gold/dim_product/run={number}"
         if not is_complete(spark, snapshot):
-            if not overwrite and dim is not None:
-                # Stage the new products first, as the insert-only load does.
-                latest = wh.latest_products(rows)
-                staged = latest.join(dim.select("product_id"), "product_id", "left_anti")
+            if not overwrite:
+                # Stage the products new to the dimension first, as the insert-only load does.
+                staged = wh.latest_products(rows)
+                if dim is not None:
+                    staged = staged.join(dim.select("product_id"), "product_id", "left_anti")
                 write_table(staged, f"{base}/tmp_dim_product/run={number}")
             write_table(wh.load_product_dimension(dim, rows, overwrite=overwrite), snapshot)
         dim = spark.read.parquet(snapshot)
