@@ -39,7 +39,7 @@ def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
 _TRAILING = re.compile(r";\s*$")
 
 
-def checked_select(spark: SparkSession, sql: str) -> str:
+def checked_select(spark: SparkSession, sql: str, args: dict | None = None) -> str:
     """Return the statement if it is one read-only query, else raise WriteRejected.
 
     The text (one trailing semicolon allowed) is analysed wrapped as
@@ -51,7 +51,8 @@ def checked_select(spark: SparkSession, sql: str) -> str:
     if not text:
         raise WriteRejected("empty statement")
     try:
-        spark.sql(f"SELECT * FROM (\n{text}\n)").schema
+        wrapped = f"SELECT * FROM (\n{text}\n)"
+        (spark.sql(wrapped, args) if args else spark.sql(wrapped)).schema
     except (ParseException, AnalysisException) as err:
         raise WriteRejected(f"not a single read-only query: {err.getMessage()[:200]}") from err
     return text
@@ -59,7 +60,7 @@ def checked_select(spark: SparkSession, sql: str) -> str:
 
 def run_readonly_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """Run one caller-given read-only query over the registered views."""
-    text = checked_select(spark, sql)
+    text = checked_select(spark, sql, args)
     return spark.sql(text, args) if args else spark.sql(text)
 
 

@@ -52,6 +52,10 @@ def assign_surrogate_keys(keys: DataFrame, key: str, start_after: int = 0,
     if buckets is None:
         n = keys.count()
         buckets = max(1, min(MAX_RANGES, -(-n // KEYS_PER_RANGE)))
+    if buckets <= 1:
+        # One range holds at most KEYS_PER_RANGE keys: one window task numbers them.
+        return keys.withColumn(sk, (F.lit(start_after) + F.row_number().over(Window.orderBy(key)))
+                               .cast("long"))
     b = range_buckets(keys, key, buckets)
     sizes = b.groupBy("_bucket").count()
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
