@@ -86,3 +86,27 @@ def top_values(df: DataFrame, col: str, n: int, out: str, count_name: str) -> Da
     # The window sees at most n rows.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       out, count_name)
+
+
+# Support of the heavy-hitter pass: every value above this share of rows is a candidate.
+HEAVY_HITTER_SUPPORT = 0.001
+
+
+def approx_top_values(df: DataFrame, col: str, n: int, out: str, count_name: str,
+                      support: float = HEAVY_HITTER_SUPPORT) -> DataFrame:
+    """(rank, value, count) of up to ``n`` frequent values, without shuffling every value.
+
+    A first pass (``freqItems``, a fixed-size summary per task) finds every
+    value above ``support`` of the rows, plus some false candidates; at most
+    about 1/support values reach the driver.  A second pass counts only
+    those candidates exactly, so the shuffle carries a few rows per task.
+    Counts are exact; a value whose count exceeds the n-th largest by more
+    than ``support`` of the rows is always among the candidates, and no
+    value far below the n-th largest can be returned.
+    """
+    found = df.stat.freqItems([col], support).first()
+    candidates = [v for v in (found[0] if found else []) if v is not None]
+    if not candidates:
+        return df.sparkSession.createDataFrame([], f"rank int, {out} string, {count_name} long")
+    hits = df.filter(F.col(col).isin(candidates))
+    return top_values(hits, col, n, out, count_name)

@@ -26,12 +26,13 @@ def approx_session_duration_quantiles(spark, tables):
 
 
 def approx_top_pages(spark, tables):
-    """The twenty most requested page URLs."""
-    return approx.top_values(read_table(spark, tables, "stg_web_clickstream"), "page_url",
-                             TOP_PAGES, "page_url", "hits")
+    """The twenty most requested page URLs (heavy hitters, then exact counts of candidates)."""
+    return approx.approx_top_values(read_table(spark, tables, "stg_web_clickstream"), "page_url",
+                                    TOP_PAGES, "page_url", "hits")
 
 
-APPROX_TOP_PAGES_SQL = f"""
+# The exact top pages; the approximate job may differ within its stated error.
+EXACT_TOP_PAGES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY hits DESC, page_url) AS INTEGER) AS rank, page_url, hits FROM (
   SELECT page_url, count(*) AS hits FROM stg_web_clickstream GROUP BY page_url
   ORDER BY hits DESC, page_url LIMIT {TOP_PAGES})

@@ -18,7 +18,6 @@ CASES = {
     "render_transcripts": (cj.render_transcripts, cj.RENDER_TRANSCRIPTS_SQL),
     "agent_session_logs": (cj.agent_session_logs, cj.AGENT_SESSION_LOGS_SQL),
     "stop_reason_summary": (cj.stop_reason_summary, cj.STOP_REASON_SUMMARY_SQL),
-    "approx_top_pages": (aj.approx_top_pages, aj.APPROX_TOP_PAGES_SQL),
 }
 
 
@@ -131,3 +130,14 @@ def test_approx_within_bounds(spark, request, folder):
             ranks = [i + 1 for i, x in enumerate(ds) if x == v]
             target, slack = math.ceil(q * n), max(1, 0.01 * n)
             assert any(abs(k - target) <= slack for k in ranks)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_top_pages_within_bounds(spark, request, folder):
+    from test_terms_sql import _within_bounds
+    path = request.getfixturevalue(folder)
+    exact = duck(path).sql("SELECT page_url, count(*) FROM stg_web_clickstream GROUP BY page_url").fetchall()
+    top = duck(path).sql(aj.EXACT_TOP_PAGES_SQL).fetchall()
+    assert len(top) == aj.TOP_PAGES
+    got = [tuple(r) for r in aj.approx_top_pages(spark, path).collect()]
+    _within_bounds(got, exact, aj.TOP_PAGES, sum(c for _, c in exact))
