@@ -119,14 +119,16 @@ def trace(edges: DataFrame, seed: str, direction: str) -> DataFrame:
 
 def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop nodes without an incoming or outgoing edge (other than a self loop), repeatedly."""
+    size = nodes.count()
     while True:
         e = edges.filter(F.col("src") != F.col("dst"))
         keep = (nodes.join(e.select(F.col("dst").alias("node")), "node", "left_semi")
                 .join(e.select(F.col("src").alias("node")), "node", "left_semi"))
         keep = maybe_checkpoint(keep)
-        if keep.count() == nodes.count():
+        kept = keep.count()
+        if kept == size:
             return nodes, edges
-        nodes = keep
+        nodes, size = keep, kept
         edges = maybe_checkpoint(_restrict(edges, nodes))
 
 
