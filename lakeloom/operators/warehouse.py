@@ -278,6 +278,16 @@ def load_customer_scd2(dim: DataFrame | None, source: DataFrame, run_date) -> Da
             .unionByName(_current_versions(keyed, run_date).select(*DIM_CUSTOMER_COLUMNS)))
 
 
+def versions_as_of(dim: DataFrame, day) -> DataFrame:
+    """Type 2 versions valid on ``day``: started on or before it, ended on or after it.
+
+    A version closed the day before it started (a second change on one day)
+    is valid on no day.  A filter only: no shuffle.
+    """
+    d = F.lit(day).cast("date")
+    return dim.filter((F.col("start_date") <= d) & (F.col("end_date") >= d))
+
+
 # --------------------------------------------------------------------- fact
 
 def build_sales_fact(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -313,6 +313,14 @@ def warehouse_monthly_reloads(spark: SparkSession, tables: str) -> DataFrame:
                                     job_dir(spark, tables, "warehouse_monthly_reloads"))
 
 
+AS_OF_DAY = dt.date(2026, 4, 15)
+
+
+def customer_dim_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer versions valid on 15 April 2026, from the monthly type 2 history."""
+    return wh.versions_as_of(warehouse_monthly_reloads(spark, tables), AS_OF_DAY)
+
+
 def _sales_fact(spark: SparkSession, tables: str) -> DataFrame:
     dim_c = warehouse_monthly_reloads(spark, tables)
     dim_p = load_product_dim(spark, tables)

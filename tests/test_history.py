@@ -98,3 +98,13 @@ def test_fact_keys_and_reconciliation(spark, request, folder):
         a[1] += f[2] == -1
         a[2] += f[3] == -1
     assert unmatched == {k: tuple(v) for k, v in expect.items() if v[1] or v[2]}
+
+
+def test_versions_as_of_a_day(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/stg_customers_raw.parquet").collect()
+    day = w.AS_OF_DAY
+    want = {v for v in replay(rows) if v[5] <= day <= v[6]}
+    got = {tuple(r) for r in w.customer_dim_as_of(spark, sf001).collect()}
+    assert got == want
+    ids = [v[1] for v in got]
+    assert len(ids) == len(set(ids))
