@@ -15,6 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import threading
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -59,17 +62,15 @@ def apply_job_settings(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster's settings.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Iterative jobs (graph walks, cycle search) cut their lineage with
-    ``DataFrame.checkpoint()`` into this folder.  It must be set by whoever
-    starts the session; jobs never invent a machine-local folder.
+    A cluster names it in ``spark.checkpoint.dir``.  Where that is unset it
+    lies under the warehouse folder, which all workers share as well; it is
+    never a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+    path = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
@@ -88,3 +89,30 @@ def job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     from lakeloom import __version__
     key = hashlib.sha1(f"{os.path.abspath(source_dir)}|{__version__}".encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/lakeloom/{key}/{job}"
+
+
+_shipping = threading.Lock()
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's modules to the workers, once per application.
+
+    Functions that run in Python workers import the package there; this spares
+    a cluster from installing it on every machine.  The archive stays in the
+    driver's temporary folder, from where Spark serves it to new executors.
+    """
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped:
+            return
+        package = os.path.dirname(os.path.abspath(__file__))
+        path = os.path.join(tempfile.mkdtemp(prefix="lakeloom-code-"), "lakeloom-code.zip")
+        with zipfile.ZipFile(path, "w") as out:
+            for at, _, files in os.walk(package):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(at, f)
+                        out.write(full, os.path.relpath(full, os.path.dirname(package)))
+        context.addPyFile(path)
+        _shipped.add(context.applicationId)
