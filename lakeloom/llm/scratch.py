@@ -1,0 +1,25 @@
+"""Intermediate tables in the cluster's shared scratch folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeloom.session import checkpoint_dir
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the shared checkpoint folder that no other run uses."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, computes the plan once, and survives
+    lost executors because the files are on shared storage.
+    """
+    path = f"{new_folder(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
