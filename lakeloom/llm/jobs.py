@@ -68,7 +68,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: counts, places, and a digest of the pattern matches."""
     found = secret_scan.find_secrets(_texts(spark, tables_dir))
-    counts = [F.size(F.filter("base_spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
+    kinds = F.transform("base_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
               for kind in secret_scan.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_text("base_spans"), 256).alias("base_sha256"),
                         secret_scan.span_text("secret_spans").alias("spans"))
