@@ -8,8 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import (decontamination, language_id, packing, quality_ledger, secret_scan, simhash,
-                          surrogates, token_counts, warc)
+from lakeloom.llm import (decontamination, language_id, packing, quality_ledger, repeats, secret_scan,
+                          simhash, surrogates, token_counts, warc)
 from lakeloom.llm.scratch import new_folder
 from lakeloom.operators.iterate import spread
 from lakeloom.session import ship_package
@@ -88,6 +88,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(_texts(spark, tables_dir), tokenizer("word_bpe_49k.json"), capacity=2048, end_id=0)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps when passages of 50 bytes from earlier documents are removed."""
+    found = repeats.remove_repeats(_texts(spark, tables_dir), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(_texts(spark, tables_dir), shingle=3, max_bits=3)
