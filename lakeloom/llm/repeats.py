@@ -19,12 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.llm.scratch import written
-
 GRAM = 16        # bytes of the hashed substrings
 LONGEST_RUN = 64  # windows of a snippet
 SHARD_BYTES = 1 << 16
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 NO_ID = (1 << 63) - 1  # stands for a missing doc_id, after all others
 
 
@@ -62,18 +60,21 @@ def runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def shard_transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(suffix array, transform) of strings that each end with a zero byte, by prefix doubling."""
-    rank, size, n = text.astype("i8"), 1, len(text)
+    """(suffix array, transform) of a text, by sorting eight bytes and then doubling."""
+    n, size = len(text), 8
+    packed = np.r_[text, np.zeros(8, "u1")].astype("u8")
+    for step in (1, 2, 4):
+        packed = packed[:-step] << np.uint64(8 * step) | packed[step:]
+    key = packed[:n]
     while True:
-        later = np.r_[rank[size:], np.zeros(min(size, n), "i8")][:n]
-        key = rank * (n + 256) + later
         order = np.argsort(key, kind="stable")
-        new = np.cumsum(np.r_[0, key[order][1:] != key[order][:-1]])
+        new = np.cumsum(np.r_[1, key[order][1:] != key[order][:-1]])
+        if new[-1] == n:
+            return order, text[order - 1]
         rank = np.empty(n, "i8")
         rank[order] = new
+        key = rank * (n + 1) + np.r_[rank[size:], np.zeros(min(size, n), "i8")][:n]
         size *= 2
-        if size > LONGEST_RUN * 4 or new[-1] == n - 1:
-            return order, text[order - 1]
 
 
 def merged_groups(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,12 +82,14 @@ def merged_groups(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.
 
     Positions count through the shards laid end to end.  Suffixes whose first
     ``length`` bytes are equal get the same group, and groups are intervals.
+    A suffix that is alone after some bytes stays alone with one more byte
+    before it, so it leaves the merge; only repeated suffixes are returned.
     """
     base, suffixes, symbols, back = 0, [], [], []
     for text in texts:
         order, transform = shard_transform(text)
-        step = np.empty(len(text), "i8")  # from a row to the row of the suffix one byte longer
-        step[np.argsort(transform, kind="stable")] = np.arange(len(text))
+        step = np.empty(len(text), "i4")  # from a row to the row of the suffix one byte longer
+        step[np.argsort(transform, kind="stable")] = np.arange(len(text), dtype="i4")
         suffixes.append(order + base)
         symbols.append(transform)
         back.append(step + base)
@@ -96,36 +99,28 @@ def merged_groups(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.
     for _ in range(length):
         here = symbol[merged]
         order = np.argsort(here, kind="stable")
-        here, before = here[order], group[order]
-        merged = back[merged[order]]
-        group = np.cumsum(np.r_[False, (here[1:] != here[:-1]) | (before[1:] != before[:-1])], dtype="i4")
+        here, before, merged = here[order], group[order], back[merged[order]]
+        new = np.r_[True, (here[1:] != here[:-1]) | (before[1:] != before[:-1]), True]
+        shared = ~(new[:-1] & new[1:])
+        merged, group = merged[shared], np.cumsum(new[:-1], dtype="i4")[shared]
     return suffix[merged], group
 
 
 def first_owners(snippets: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
     """For each distinct snippet, the smallest owner of each of its windows among all snippets."""
-    shards, sizes, held = [], np.array([len(s) + 1 for s in snippets]), 0
-    part: list[bytes] = []
-    for s in snippets:
-        part.append(s)
-        held += len(s) + 1
-        if held >= SHARD_BYTES:
-            shards.append(part)
-            part, held = [], 0
-    # A zero byte ends each string; bytes are shifted up so that none of them is zero.
-    texts = []
-    for strings in [*shards, part] if part else shards:
-        joined = np.frombuffer(b"\0".join(strings) + b"\0", "u1").astype("u2") + 1
-        joined[np.cumsum([len(s) + 1 for s in strings]) - 1] = 0
-        texts.append(joined)
-    position, group = merged_groups(texts, length)
+    sizes = np.array([len(s) + 1 for s in snippets])
     ends = np.cumsum(sizes)
-    string = np.repeat(np.arange(len(snippets)), sizes)[position]
-    whole = ends[string] - 1 - position >= length
-    owner = np.where(whole, owners[string], NO_ID)
-    least = np.minimum.reduceat(owner, np.flatnonzero(np.r_[True, group[1:] != group[:-1]]))[group]
-    at = np.empty(len(position), "i8")
-    at[position] = least
+    # Each string ends with a byte that UTF-8 never uses.
+    joined = np.frombuffer(b"\xff".join(snippets) + b"\xff", "u1")
+    cuts = ends[np.flatnonzero(np.diff(ends // SHARD_BYTES))]
+    position, group = merged_groups([part for part in np.split(joined, cuts) if len(part)], length)
+    string = np.repeat(np.arange(len(snippets)), sizes)
+    at = owners[string]
+    whole = ends[string[position]] - 1 - position >= length
+    position, group = position[whole], group[whole]
+    if len(group):
+        starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        at[position] = np.repeat(np.minimum.reduceat(at[position], starts), np.diff(np.r_[starts, len(group)]))
     return [at[end - size:end - length] for end, size in zip(ends, sizes)]
 
 
@@ -215,7 +210,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     don't count against each other.  Only ``doc_id`` and ``text`` are read.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), F.coalesce("doc_id", F.lit(NO_ID)).alias("owner"),
+    # Both joins below deal out these same columns, so Spark shuffles the texts once.
+    docs = docs.select(text.alias("text"), F.coalesce("doc_id", F.lit(NO_ID)).alias("owner"),
                        F.xxhash64("doc_id", text).alias("row_key"))
     same = Window.partitionBy("anchor")
     shared = (_found_runs(docs, length)
@@ -239,8 +235,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 .mapInArrow(cut, "anchor bigint, owner bigint, row_key bigint, start bigint, text binary"))
     stretches = (snippets.repartition("anchor").sortWithinPartitions("anchor", "text")
                  .mapInArrow(lambda batches: _covered(batches, length), "row_key bigint, start bigint, stop bigint"))
-    removed = written(stretches.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "stop")))
-                                                       .alias("stretches")), "stretches")
+    removed = stretches.groupBy("row_key").agg(
+        F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("stretches"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,5 +255,6 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (docs.join(removed, "row_key", "left").select("doc_id", "text", "stretches")
+    return (docs.join(removed, "row_key", "left")
+            .select(F.nullif("owner", F.lit(NO_ID)).alias("doc_id"), "text", "stretches")
             .mapInArrow(keep, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
