@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 # A plain decimal number written as text: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strip_unicode(col: Column) -> Column:

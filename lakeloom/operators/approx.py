@@ -1,50 +1,26 @@
 """Approximate daily distinct counts, quantiles and heavy hitters.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna sketch
-behind ``percentile_approx`` keep fixed-size state per group and merge
-partial states before the shuffle, so a day holding a third of all rows
-still costs one small state per task.
+Spark's own sketches keep a state of fixed size per group and merge partial
+states before the shuffle, so a day holding a third of all rows still costs
+one small state per task.  Every group is treated alike, in one pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators.iterate import sized_for_broadcast
-
-# Relative standard deviation of the distinct-count sketches (well inside a 5% bound).
-DISTINCT_RSD = 0.01
+# Logarithm of the sketch's size: a standard error of about 0.3%, and none for small groups.
+DISTINCT_LG_K = 16
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-# Groups whose estimate is below this many values are counted exactly: there a
-# single hash collision would already exceed a few percent.
-EXACT_BELOW = 100_000
-
-
-def distinct_per_group(df: DataFrame, group: str, value, counts: dict,
-                       out: str, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per ``group``: the given aggregates and an estimate of distinct ``value``.
-
-    HyperLogLog++ keeps a fixed-size state per group and merges partial
-    states before the shuffle.  Groups whose estimate is below
-    ``exact_below`` are then counted exactly from their own rows, so that
-    second shuffle holds at most ``exact_below`` distinct values per small
-    group, and small groups get no sketch error at all.
-    """
-    val = value if not isinstance(value, str) else F.col(value)
-    sketch = df.groupBy(group).agg(*[c.alias(n) for n, c in counts.items()],
-                                   F.approx_count_distinct(val, DISTINCT_RSD).alias("_approx"))
-    sketch = sketch.cache()
-    small = sized_for_broadcast(sketch.filter(F.col("_approx") < exact_below).select(group))
-    exact = (df.join(small, group, "left_semi").groupBy(group)
-             .agg(F.countDistinct(val).alias("_exact")))
-    out_df = (sketch.join(exact, group, "left")
-              .select(group, *counts.keys(),
-                      F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias(out)))
-    return out_df
+def distinct_per_group(df: DataFrame, group: str, value, counts: dict, out: str) -> DataFrame:
+    """Per ``group``: the given aggregates and an estimate of distinct ``value``."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(DISTINCT_LG_K)))
+    return df.groupBy(group).agg(*[c.alias(n) for n, c in counts.items()],
+                                 F.coalesce(sketch, F.lit(0)).cast("long").alias(out))
 
 
 def daily_distinct_cookies(clicks: DataFrame) -> DataFrame:
@@ -74,39 +50,15 @@ def daily_duration_quantiles(sessions: DataFrame) -> DataFrame:
                     *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
-def top_values(df: DataFrame, col: str, n: int, out: str, count_name: str) -> DataFrame:
-    """(rank, value, count) of the ``n`` most frequent values, ties by value.
-
-    Counts are exact: partial aggregation collapses repeats per task before
-    the shuffle, and ``orderBy().limit()`` keeps n rows per task.
-    """
-    counts = df.groupBy(F.col(col).alias(out)).agg(F.count(F.lit(1)).alias(count_name))
-    order = [F.col(count_name).desc(), F.col(out).asc()]
-    top = counts.orderBy(*order).limit(n)
-    # The window sees at most n rows.
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      out, count_name)
-
-
-# Support of the heavy-hitter pass: every value above this share of rows is a candidate.
-HEAVY_HITTER_SUPPORT = 0.001
-
-
-def approx_top_values(df: DataFrame, col: str, n: int, out: str, count_name: str,
-                      support: float = HEAVY_HITTER_SUPPORT) -> DataFrame:
-    """(rank, value, count) of up to ``n`` frequent values, without shuffling every value.
-
-    A first pass (``freqItems``, a fixed-size summary per task) finds every
-    value above ``support`` of the rows, plus some false candidates; at most
-    about 1/support values reach the driver.  A second pass counts only
-    those candidates exactly, so the shuffle carries a few rows per task.
-    Counts are exact; a value whose count exceeds the n-th largest by more
-    than ``support`` of the rows is always among the candidates, and no
-    value far below the n-th largest can be returned.
-    """
-    found = df.stat.freqItems([col], support).first()
-    candidates = [v for v in (found[0] if found else []) if v is not None]
-    if not candidates:
-        return df.sparkSession.createDataFrame([], f"rank int, {out} string, {count_name} long")
-    hits = df.filter(F.col(col).isin(candidates))
-    return top_values(hits, col, n, out, count_name)
+# Values the heavy-hitter sketch keeps track of; its counts are off by at most rows / TRACKED.
+TRACKED = 100_000
+
+
+def approx_top_values(df: DataFrame, col: str, n: int, out: str, count_name: str) -> DataFrame:
+    """(rank, value, count) of the ``n`` most frequent values, ties by value, in one pass."""
+    top = (df.filter(F.col(col).isNotNull())
+           .agg(F.expr(f"approx_top_k(`{col}`, {int(n)}, {TRACKED})").alias("top")))
+    ordered = F.sort_array(F.transform("top", lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("item"))))
+    return top.select(F.posexplode(ordered).alias("pos", "t")).select(
+        (F.col("pos") + 1).cast("int").alias("rank"), F.col("t.item").alias(out),
+        (-F.col("t.less")).cast("long").alias(count_name))

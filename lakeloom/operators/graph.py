@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators.iterate import maybe_checkpoint, sized_for_broadcast
+from lakeloom.operators.iterate import checkpointed
 
 # Namespace of minted IRIs and the two RDF vocabulary predicates used.
 NAMESPACE = "http://example.org/ontology/"
@@ -142,21 +142,20 @@ def neighbourhood(vertices: DataFrame, edges: DataFrame, seed: str, hops: int =
 
     A breadth-first walk: each round joins the new frontier with the
     symmetrised edges and removes what was already reached, so a hub is
-    expanded once.  The frontier is broadcast only after its row count is
-    checked; otherwise adaptive execution picks the join and splits skew.
+    expanded once.  Adaptive execution picks the join and splits skew.
     """
     adj = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))))
     reached = (vertices.filter(F.col("id") == F.lit(seed)).select("id")
                .distinct().withColumn("hop", F.lit(0)))
-    reached = maybe_checkpoint(reached)
+    reached = checkpointed(reached)
     frontier = reached.select("id")
     for hop in range(1, hops + 1):
-        step = sized_for_broadcast(frontier).join(adj, F.col("id") == F.col("a")).select(
+        step = frontier.join(adj, F.col("id") == F.col("a")).select(
             F.col("b").alias("id")).distinct()
         fresh = step.join(reached.select("id"), "id", "left_anti")
-        fresh = maybe_checkpoint(fresh.withColumn("hop", F.lit(hop)))
-        reached = maybe_checkpoint(reached.unionByName(fresh))
+        fresh = checkpointed(fresh.withColumn("hop", F.lit(hop)))
+        reached = checkpointed(reached.unionByName(fresh))
         frontier = fresh.select("id")
     return reached
 

@@ -1,38 +1,18 @@
-"""Helpers for iterative jobs (graph walks, fixed points) and checked broadcasts."""
+"""Helpers for iterative jobs: graph walks, fixed points, level by level builds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count of a join side that is broadcast after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
+from lakeloom.session import checkpoint_dir
 
 
-def maybe_checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's state into the cluster's checkpoint folder.
-
-    Uses ``spark.checkpoint.dir`` from the session.  When it is unset the
-    DataFrame is returned as is: the result is the same, only the plan of
-    later rounds grows.
-    """
-    spark = df.sparkSession
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        return df
-    spark.sparkContext.setCheckpointDir(path)
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a loop's state into the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def sized_for_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its counted size is within ``limit`` rows.
-
-    Above the limit no hint is given and adaptive execution chooses the join
-    from measured shuffle sizes.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when the input has fewer splits than cores.
 

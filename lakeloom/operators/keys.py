@@ -1,72 +1,38 @@
 """Dense, ordered surrogate keys without a single-partition window.
 
 A global ``ROW_NUMBER() OVER (ORDER BY key)`` moves every row into one task.
-Instead the keys are cut into ordered ranges at approximate quantiles, each
-range is numbered by its own window, and each range's offset is the running
-total of the range sizes before it.  The per-range table has at most
-``buckets`` rows, so broadcasting it is safe at any data size.
+Instead Spark deals the keys into ordered ranges, each range is numbered by its
+own window, and its offset is the number of keys in the ranges before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _bucket_of(col: Column, bounds: list) -> Column:
-    """Number of ``bounds`` (sorted, distinct) that are <= col, by binary search."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(col < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
-
-
-def range_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add ``_bucket``: ordered ranges of ``key`` of roughly equal size."""
-    if buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(key, probs, 10000).alias("b")).first()
-    bounds = sorted({b for b in (row["b"] or []) if b is not None})
-    return df.withColumn("_bucket", _bucket_of(F.col(key), bounds))
-
-
-# Keys numbered by one window task; ranges are cut so that each holds about this many.
-KEYS_PER_RANGE = 1_000_000
-MAX_RANGES = 4096
+from lakeloom.operators.iterate import checkpointed
 
 
 def assign_surrogate_keys(keys: DataFrame, key: str, start_after: int = 0,
                           sk: str = "sk", buckets: int | None = None) -> DataFrame:
     """Number the distinct non-null values of ``key`` densely in ascending order.
 
-    The smallest key gets ``start_after + 1``.  Other columns of ``keys`` are
-    carried along; ``keys`` must hold each key once.  Unless given, the number
-    of ranges follows the key count, so each window task numbers about
-    ``KEYS_PER_RANGE`` keys.
+    The smallest key gets ``start_after + 1``.  Keys may be of any type that
+    can be sorted.  Other columns of ``keys`` are carried along; ``keys`` must
+    hold each key once.  The number of ranges follows the session's shuffle
+    partitions unless ``buckets`` is given.
     """
-    if buckets is None:
-        n = keys.count()
-        buckets = max(1, min(MAX_RANGES, -(-n // KEYS_PER_RANGE)))
-    if buckets <= 1:
-        # One range holds at most KEYS_PER_RANGE keys: one window task numbers them.
-        return keys.withColumn(sk, (F.lit(start_after) + F.row_number().over(Window.orderBy(key)))
-                               .cast("long"))
-    b = range_buckets(keys, key, buckets)
-    sizes = b.groupBy("_bucket").count()
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most `buckets` rows: a bounded table, safe to broadcast.
-    offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    return (b.withColumn("_rn", local)
-            .join(F.broadcast(offsets), "_bucket")
+    dealt = keys.repartitionByRange(*([buckets] if buckets else []), key)
+    # Stored, because the ranges are sampled anew whenever the plan runs again.
+    ranged = checkpointed(dealt.withColumn("_range", F.spark_partition_id()))
+    # One row per range: this window and the broadcast see a bounded table.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    return (ranged.withColumn("_rn", local).join(F.broadcast(offsets), "_range")
             .withColumn(sk, (F.lit(start_after) + F.col("_offset") + F.col("_rn")).cast("long"))
-            .drop("_bucket", "_offset", "_rn"))
+            .drop("_range", "_offset", "_rn"))
 
 
 def max_key(dim: DataFrame, sk: str) -> int:

@@ -9,16 +9,16 @@ is checkpointed so the plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import strip_unicode
-from lakeloom.operators.iterate import maybe_checkpoint
+from lakeloom.operators.iterate import checkpointed
 
 # Transformations that copy a column unchanged.
 DIRECT_TRANSFORMATIONS = ["Direct Map", "Direct Load"]
-# Generous bound on walk rounds: a walk that does not settle within it is an error.
-MAX_ROUNDS = 10_000
 
 
 def steps(manifests: DataFrame) -> DataFrame:
@@ -91,23 +91,22 @@ def reachable(edges: DataFrame, seeds: DataFrame, direction: str = "downstream")
         step_edges = edges.select(F.col("dst").alias("_from"), F.col("src").alias("_to"))
     else:
         raise ValueError(f"direction must be downstream or upstream, not {direction!r}")
-    step_edges = maybe_checkpoint(step_edges.distinct())
+    step_edges = checkpointed(step_edges.distinct())
     start = seeds.select("seed").distinct()
     # The seed is marked visited at depth 0 so that a walk back to it stops there.
-    visited = maybe_checkpoint(start.select("seed", F.col("seed").alias("table_name"),
+    visited = checkpointed(start.select("seed", F.col("seed").alias("table_name"),
                                             F.lit(0).alias("depth")))
     frontier = visited
-    for depth in range(1, MAX_ROUNDS + 1):
+    for depth in count(1):
         nxt = (frontier.join(step_edges, F.col("table_name") == F.col("_from"))
                .select("seed", F.col("_to").alias("table_name")).distinct()
                .join(visited.select("seed", "table_name"), ["seed", "table_name"], "left_anti")
                .withColumn("depth", F.lit(depth)))
-        nxt = maybe_checkpoint(nxt)
+        nxt = checkpointed(nxt)
         if nxt.isEmpty():
             return visited.filter(F.col("depth") > 0)
-        visited = maybe_checkpoint(visited.unionByName(nxt))
+        visited = checkpointed(visited.unionByName(nxt))
         frontier = nxt
-    raise RuntimeError(f"lineage walk did not settle within {MAX_ROUNDS} rounds")
 
 
 def trace(edges: DataFrame, seed: str, direction: str) -> DataFrame:
@@ -124,12 +123,12 @@ def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         e = edges.filter(F.col("src") != F.col("dst"))
         keep = (nodes.join(e.select(F.col("dst").alias("node")), "node", "left_semi")
                 .join(e.select(F.col("src").alias("node")), "node", "left_semi"))
-        keep = maybe_checkpoint(keep)
+        keep = checkpointed(keep)
         kept = keep.count()
         if kept == size:
             return nodes, edges
         nodes, size = keep, kept
-        edges = maybe_checkpoint(_restrict(edges, nodes))
+        edges = checkpointed(_restrict(edges, nodes))
 
 
 def _restrict(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -149,16 +148,14 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
     """
     e = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    nodes, e = _trim(maybe_checkpoint(nodes), maybe_checkpoint(e))
+    nodes, e = _trim(checkpointed(nodes), checkpointed(e))
     found = None
-    for _ in range(MAX_ROUNDS):
-        if nodes.isEmpty():
-            break
-        color = maybe_checkpoint(nodes.select("node", F.col("node").alias("color")))
+    while not nodes.isEmpty():
+        color = checkpointed(nodes.select("node", F.col("node").alias("color")))
         while True:
             pushed = (color.join(e, F.col("node") == F.col("src"))
                       .select(F.col("dst").alias("node"), "color"))
-            new = maybe_checkpoint(color.unionByName(pushed).groupBy("node")
+            new = checkpointed(color.unionByName(pushed).groupBy("node")
                                    .agg(F.min("color").alias("color")))
             changed = new.join(color.withColumnRenamed("color", "_old"), "node") \
                 .filter(F.col("color") < F.col("_old"))
@@ -168,22 +165,22 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
         same = (e.join(color.withColumnRenamed("node", "src").withColumnRenamed("color", "_cs"), "src")
                 .join(color.withColumnRenamed("node", "dst").withColumnRenamed("color", "_cd"), "dst")
                 .filter(F.col("_cs") == F.col("_cd")).select("src", "dst"))
-        same = maybe_checkpoint(same)
-        comp = maybe_checkpoint(color.filter(F.col("node") == F.col("color")))
+        same = checkpointed(same)
+        comp = checkpointed(color.filter(F.col("node") == F.col("color")))
         frontier = comp
         while True:
             back = (frontier.join(same, F.col("node") == F.col("dst"))
                     .select(F.col("src").alias("node"), "color").distinct()
                     .join(comp.select("node"), "node", "left_anti"))
-            back = maybe_checkpoint(back)
+            back = checkpointed(back)
             if back.isEmpty():
                 break
-            comp = maybe_checkpoint(comp.unionByName(back))
+            comp = checkpointed(comp.unionByName(back))
             frontier = back
         comp = comp.withColumnRenamed("color", "component")
-        found = comp if found is None else maybe_checkpoint(found.unionByName(comp))
-        nodes = maybe_checkpoint(nodes.join(comp.select("node"), "node", "left_anti"))
-        e = maybe_checkpoint(_restrict(e, nodes))
+        found = comp if found is None else checkpointed(found.unionByName(comp))
+        nodes = checkpointed(nodes.join(comp.select("node"), "node", "left_anti"))
+        e = checkpointed(_restrict(e, nodes))
     if found is None:
         return edges.sparkSession.createDataFrame([], "node string, component string")
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -230,3 +227,49 @@ def source_impact(manifests: DataFrame) -> DataFrame:
             .select(F.col("seed").alias("source_name"),
                     F.coalesce("downstream_tables", F.lit(0)).cast("long").alias("downstream_tables"),
                     F.col("max_depth").cast("int").alias("max_depth")))
+
+
+def _column_edges(manifests: DataFrame) -> DataFrame:
+    """(source_table, source_column, target_table, target_column) with sources resolved within their step.
+
+    A column of a qualified name belongs to the listed tables whose name ends
+    in its qualifier, or to the qualifier itself; a bare one belongs to every
+    listed table.  ``*`` as source_column stands for all columns.
+    """
+    a = (steps(manifests).withColumn("_sources", F.filter(_pieces(F.col("source_name")), lambda p: p != ""))
+         .select("target_name", "_sources", F.inline("attributes"))
+         .filter(F.col("target_attribute").isNotNull() & (F.col("source_attribute") != "N/A"))
+         .select("target_name", "target_attribute", "_sources",
+                 F.explode(F.filter(_pieces(F.col("source_attribute")), lambda p: p != "")).alias("piece")))
+    table = F.expr("substring(piece, 1, length(piece) - length(substring_index(piece, '.', -1)) - 1)")
+    listed = F.filter("_sources", lambda s: (s == table) | s.endswith(F.concat(F.lit("."), table)))
+    tables = (F.when(~F.col("piece").contains("."), F.col("_sources"))
+              .when(F.size(listed) > 0, listed).otherwise(F.array(table)))
+    wildcard = (F.col("piece") == "*") | F.col("piece").startswith("* (") | F.col("piece").endswith(".*")
+    return a.select(F.explode(tables).alias("source_table"),
+                    F.when(wildcard, "*").otherwise(F.substring_index("piece", ".", -1)).alias("source_column"),
+                    F.col("target_name").alias("target_table"),
+                    F.col("target_attribute").alias("target_column")).distinct()
+
+
+def column_impact(manifests: DataFrame, table: str, column: str) -> DataFrame:
+    """(table_name, column_name, depth) of every column that a source column feeds.
+
+    ``depth`` is the number of steps on the shortest path.  A target ``*``
+    keeps the name of the column it comes from.  The source column itself is never returned.
+    """
+    edges = checkpointed(_column_edges(manifests))
+    visited = manifests.sparkSession.createDataFrame([(table, column, 0)],
+                                                     "table_name string, column_name string, depth int")
+    rounds = [visited]
+    for depth in count(1):
+        keeps = F.when(F.col("target_column") == "*", F.col("column_name")).otherwise(F.col("target_column"))
+        step = (rounds[-1].join(edges, F.col("table_name") == F.col("source_table"))
+                .filter((F.col("source_column") == "*") | (F.col("source_column") == F.col("column_name")))
+                .select(F.col("target_table").alias("table_name"), keeps.alias("column_name")).distinct())
+        fresh = checkpointed(step.join(visited, ["table_name", "column_name"], "left_anti")
+                             .withColumn("depth", F.lit(depth)))
+        if fresh.isEmpty():
+            return visited.filter("depth > 0")
+        rounds.append(fresh)
+        visited = visited.unionByName(fresh)

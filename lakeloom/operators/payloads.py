@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.columns import single_json, strip_unicode, variant_kind, variant_text
+from lakeloom.functions.columns import single_json, strip_unicode, variant_kind
 
 # Tools an agent may call, by exact name.
 REGISTERED_TOOLS = ["build_from_text"]
@@ -34,8 +34,12 @@ def triage(replies: DataFrame, tools: list[str] = REGISTERED_TOOLS, text: str =
     tool_text = F.when(variant_kind(tool) == "string", F.try_variant_get(tool, "$", "string")) \
         .otherwise(F.to_json(tool))
     args = F.when(is_call, F.variant_get(F.col("_v"), "$.args", "variant"))
-    arg = lambda k: variant_text(F.when(variant_kind(args) == "object",
-                                        F.variant_get(args, f"$.{k}", "variant")))
+
+    def arg(name):
+        """The argument's value when it is a string; values of other types are not text."""
+        value = F.when(variant_kind(args) == "object", F.variant_get(args, f"$.{name}", "variant"))
+        return F.when(variant_kind(value) == "string", F.try_variant_get(value, "$", "string"))
+
     kind = (F.when(~is_call, F.lit("fallback"))
             .when((variant_kind(tool) == "string") & tool_text.isin(tools), F.lit("call"))
             .otherwise(F.lit("unknown_tool")))

@@ -12,6 +12,7 @@ so results should be written once and reused rather than recomputed.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,23 +21,22 @@ from pyspark.sql import types as T
 Model = Callable[[list[str]], list[str]]
 
 
-class LeadSentenceModel:
+class KeySentenceModel:
     """Deterministic offline stand-in for a hosted model.
 
-    Replies with the first sentence of the text after the prompt's last
-    ``Text:`` line, cut to ``max_words`` words.  It makes the chains
-    runnable and testable without a network; it is not a summariser.
+    Replies with the sentence of the whole text whose words are the most
+    frequent in that text, on average; of equals, the first.  The text is what follows the prompt's first
+    ``Text:`` line.  It makes the chains runnable and testable without a
+    network and is a plain extractive summary.
     """
 
-    def __init__(self, max_words: int = 40):
-        self.max_words = max_words
-
     def __call__(self, prompts: list[str]) -> list[str]:
         out = []
         for p in prompts:
-            body = p.rsplit("Text:", 1)[-1].strip()
-            first = re.split(r"(?<=[.!?])\s", body, maxsplit=1)[0]
-            out.append(" ".join(first.split()[: self.max_words]))
+            body = p.split("Text:\n", 1)[-1].strip()
+            sentences = [(s, re.findall(r"\w+", s.lower())) for s in re.split(r"(?<=[.!?])\s+", body)]
+            seen = Counter(w for _, words in sentences for w in words)
+            out.append(max(sentences, key=lambda s: sum(seen[w] for w in s[1]) / (len(s[1]) or 1))[0])
         return out
 
 

@@ -1,10 +1,9 @@
 """Sessionization of a clickstream that stays parallel when one cookie is huge.
 
-A window partitioned by cookie alone would put a crawler cookie holding a
-large share of all hits into one task.  Here every window is partitioned by
-``(cookie, day)``; what crosses a day boundary (the previous hit time, the
-open session, the session count so far) travels through small per-(cookie,
-day) summaries whose windows see only one row per cookie and day.
+Hits of one cookie within one slot as long as the session gap always share a
+session.  So hits are first reduced to slots, which partial aggregation does
+before the shuffle, and only slots are put in order: at a gap of 30 minutes at
+most 48 rows per cookie and day, however many hits a crawler makes.
 """
 
 from __future__ import annotations
@@ -28,42 +27,24 @@ def _number_within(df: DataFrame, key: str, order: str, chunk: str, out: str) ->
 
 
 def session_pages(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """(cookie_id, session_start, page_url, _first, _last): each page of each session.
+    """(cookie_id, session_start, page_url, _first, _last): each page of each slot of each session.
 
     Hits with a null or empty cookie or a null time are ignored.  A hit more
     than ``gap_seconds`` after the cookie's previous hit opens a session; a
     gap of exactly ``gap_seconds`` continues it and equal times stay together.
-
-    The hits are shuffled once, by (cookie, day).  Right after the windows
-    they are reduced to one row per (cookie, day, open session, page); the
-    session that a day's first hits continue from earlier days is resolved
-    on per-(cookie, day) summaries of those rows.
     """
-    hits = (clicks.filter(F.col("cookie_id").isNotNull() & (F.col("cookie_id") != "")
-                          & F.col("timestamp_utc").isNotNull())
-            .select("cookie_id", F.col("timestamp_utc").alias("ts"), "page_url",
-                    F.to_date("timestamp_utc").alias("_day")))
-    by_day = Window.partitionBy("cookie_id").orderBy("_day")
-    ends = (hits.groupBy("cookie_id", "_day").agg(F.max("ts").alias("_end"))
-            .select("cookie_id", "_day", F.lag("_end").over(by_day).alias("_prev_end")))
-    in_day = Window.partitionBy("cookie_id", "_day").orderBy("ts")
-    gap_us = gap_seconds * 1_000_000
-    prev = F.coalesce(F.lag("ts").over(in_day), F.col("_prev_end"))
-    flagged = (hits.join(ends, ["cookie_id", "_day"])
-               .withColumn("_start", prev.isNull()
-                           | ((F.unix_micros("ts") - F.unix_micros(prev)) > gap_us))
-               .withColumn("_open", F.max(F.when(F.col("_start"), F.col("ts"))).over(
-                   in_day.rowsBetween(Window.unboundedPreceding, 0))))
-    # _open is null only for a day's hits before its first session start.
-    pieces = (flagged.groupBy("cookie_id", "_day", "_open", "page_url")
-              .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last")))
-    carried = (pieces.groupBy("cookie_id", "_day").agg(F.max("_open").alias("_last_open"))
-               .select("cookie_id", "_day",
-                       F.max("_last_open").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-                       .alias("_carry")))
-    return (pieces.join(carried, ["cookie_id", "_day"])
-            .select("cookie_id", F.coalesce("_open", "_carry").alias("session_start"),
-                    "page_url", "_first", "_last"))
+    gap = gap_seconds * 1_000_000
+    pages = (clicks.filter((F.col("cookie_id") != "") & F.col("timestamp_utc").isNotNull())
+             .groupBy("cookie_id", F.floor(F.unix_micros("timestamp_utc") / gap).alias("_slot"), "page_url")
+             .agg(F.min("timestamp_utc").alias("_first"), F.max("timestamp_utc").alias("_last")))
+    in_time = Window.partitionBy("cookie_id").orderBy("_slot")
+    slots = pages.groupBy("cookie_id", "_slot").agg(F.min("_first").alias("_from"), F.max("_last").alias("_to"))
+    before = F.lag("_to").over(in_time)
+    opens = before.isNull() | (F.unix_micros("_from") - F.unix_micros(before) > gap)
+    starts = (slots.withColumn("_opens", F.when(opens, F.col("_from")))
+              .select("cookie_id", "_slot", F.max("_opens").over(in_time).alias("session_start")))
+    return (pages.join(starts, ["cookie_id", "_slot"])
+            .select("cookie_id", "session_start", "page_url", "_first", "_last"))
 
 
 def sessionize(clicks: DataFrame, run_time, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:

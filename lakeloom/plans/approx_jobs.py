@@ -26,7 +26,7 @@ def approx_session_duration_quantiles(spark, tables):
 
 
 def approx_top_pages(spark, tables):
-    """The twenty most requested page URLs (heavy hitters, then exact counts of candidates)."""
+    """The twenty most requested page URLs (a heavy-hitter sketch)."""
     return approx.approx_top_values(read_table(spark, tables, "stg_web_clickstream"), "page_url",
                                     TOP_PAGES, "page_url", "hits")
 

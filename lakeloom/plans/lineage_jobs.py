@@ -115,6 +115,12 @@ SELECT v AS table_name, min(u) AS cycle_group, CAST(count(DISTINCT u) AS INTEGER
 FROM m GROUP BY v
 """
 
+def column_impact(spark, tables):
+    """Every column fed by the raw customers' email address, for example to find personal data."""
+    return lin.column_impact(read_table(spark, tables, "lineage_manifests"),
+                                 "bronze_staging.stg_customers_raw", "email")
+
+
 LINEAGE_QUALITY_FLAGS_SQL = f"""
 WITH s AS {_STEPS},
 f AS (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeloom.operators import extraction as ex
 from lakeloom.operators import graph as g
 from lakeloom.operators import payloads
-from lakeloom.operators.prompts import LeadSentenceModel, apply_prompts
+from lakeloom.operators.prompts import KeySentenceModel, apply_prompts
 from lakeloom.session import job_dir
 from lakeloom.sources.storage import write_table
 from lakeloom.sources.tables import read_table
@@ -42,7 +42,7 @@ def apply_prompts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Summary then analysis prompts on every document, through the offline stand-in model."""
     docs = read_table(spark, tables, "documents").filter(F.col("text").isNotNull())
     out = apply_prompts(docs, [("summary", SUMMARY_PROMPT), ("analysis", ANALYSIS_PROMPT)],
-                        LeadSentenceModel(), "doc_id", ["text"])
+                        KeySentenceModel(), "doc_id", ["text"])
     return write_table(out, f"{job_dir(spark, tables, 'apply_prompts')}/replies")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.operators import catalog
-from lakeloom.sources.tables import read_table
+from lakeloom.sources.tables import read_table, table_path
 
 ASSISTANT_TABLES = ["stg_orders", "stg_order_items", "stg_customers_raw",
                     "stg_products_nested", "stg_web_clickstream", "test_accounts"]
@@ -20,7 +20,8 @@ def _register(spark: SparkSession, tables: str, names: list[str]) -> None:
 
 def describe_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Columns of the six raw tables, answering 'which tables are there?'."""
-    _register(spark, tables, ASSISTANT_TABLES)
+    # Without a declared schema, so that the answer is what the files hold.
+    catalog.register_views({n: spark.read.parquet(table_path(tables, n)) for n in ASSISTANT_TABLES})
     return catalog.describe_tables(spark, ASSISTANT_TABLES)
 
 

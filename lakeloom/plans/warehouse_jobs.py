@@ -20,9 +20,9 @@ from lakeloom.sources.storage import is_complete, write_once, write_table
 from lakeloom.sources.tables import read_table
 
 RUN_DATE = dt.date(2026, 7, 1)
-RUN_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)
+RUN_TIME = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 PREVIOUS_EXTRACT = dt.date(2026, 6, 1)
-PRODUCT_FIRST_RUN_BEFORE = dt.datetime(2026, 4, 1, 0, 0, 0)
+PRODUCT_FIRST_RUN_BEFORE = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 EXISTING_MAX_KEY = 1000
 
 
@@ -208,10 +208,10 @@ FROM (SELECT DISTINCT product_id FROM stg_products_nested WHERE product_id IS NO
 """
 
 
-def _product_dimension(spark: SparkSession, tables: str, overwrite: bool) -> DataFrame:
-    """Two runs of the product dimension load; each run writes a new snapshot."""
+def _product_dimension(spark: SparkSession, tables: str, overwrite: bool, run: str | None = None) -> DataFrame:
+    """Two loads of the product dimension, each a new snapshot; naming an earlier run resumes it."""
     name = "load_product_dim_overwrite" if overwrite else "load_product_dim"
-    base = job_dir(spark, tables, name)
+    base = job_dir(spark, tables, name, run)
     catalog = wh.standardize_products(read_table(spark, tables, "stg_products_nested"), RUN_TIME)
     runs = [catalog.filter(F.col("updated_at") < F.lit(PRODUCT_FIRST_RUN_BEFORE)), catalog]
     dim = None
@@ -219,11 +219,11 @@ def _product_dimension(spark: SparkSession, tables: str, overwrite: bool) -> Dat
         snapshot = f"{base}/gold/dim_product/run={number}"
         if not is_complete(spark, snapshot):
             if not overwrite:
-                # Stage the products new to the dimension first, as the insert-only load does.
-                staged = wh.latest_products(rows)
+                # Stage the products new to the dimension first; the load reads them from there.
+                rows = wh.latest_products(rows)
                 if dim is not None:
-                    staged = staged.join(dim.select("product_id"), "product_id", "left_anti")
-                write_table(staged, f"{base}/tmp_dim_product/run={number}")
+                    rows = rows.join(dim.select("product_id"), "product_id", "left_anti")
+                rows = write_table(rows, f"{base}/tmp_dim_product/run={number}")
             write_table(wh.load_product_dimension(dim, rows, overwrite=overwrite), snapshot)
         dim = spark.read.parquet(snapshot)
     return dim
@@ -295,7 +295,7 @@ def monthly_customer_reloads(spark: SparkSession, raw: DataFrame, state_dir: str
         marker = f"{state_dir}/finished_runs/run_date={d}"
         if not (is_complete(spark, marker) and is_complete(spark, snapshot)):
             dim = spark.read.parquet(previous) if previous else None
-            run_time = dt.datetime(d.year, d.month, d.day)
+            run_time = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
             source = wh.clean_customers(raw, d, run_time)
             wh.load_customer_scd2(dim, source, d).write.mode("overwrite").parquet(snapshot)
             spark.createDataFrame([(d, )], "run_date date").write.mode("overwrite").parquet(marker)
@@ -307,10 +307,10 @@ def monthly_customer_reloads(spark: SparkSession, raw: DataFrame, state_dir: str
     return spark.read.parquet(previous)
 
 
-def warehouse_monthly_reloads(spark: SparkSession, tables: str) -> DataFrame:
-    """Full type 2 customer history after loading every monthly extract."""
+def warehouse_monthly_reloads(spark: SparkSession, tables: str, run: str | None = None) -> DataFrame:
+    """Full type 2 customer history after loading every monthly extract; naming an earlier run resumes it."""
     return monthly_customer_reloads(spark, read_table(spark, tables, "stg_customers_raw"),
-                                    job_dir(spark, tables, "warehouse_monthly_reloads"))
+                                    job_dir(spark, tables, "warehouse_monthly_reloads", run))
 
 
 AS_OF_DAY = dt.date(2026, 4, 15)
@@ -344,14 +344,14 @@ def reconcile_fact_to_daily(spark: SparkSession, tables: str) -> DataFrame:
                                       daily_sales_totals(spark, tables))
 
 
-def warehouse_full_load(spark: SparkSession, tables: str) -> DataFrame:
+def warehouse_full_load(spark: SparkSession, tables: str, run: str | None = None) -> DataFrame:
     """The whole load for one run date into an empty gold layer; returns the sales fact.
 
-    Every table is written once per run folder; a rerun or a restart after a
-    stop skips tables that were completely written and rewrites the rest, so
-    the result never holds duplicates.
+    Every table is written once per run folder.  A restart that names the
+    stopped run skips tables that were completely written and rewrites the
+    rest, so the result never holds duplicates.
     """
-    base = job_dir(spark, tables, "warehouse_full_load") + f"/run_date={RUN_DATE}"
+    base = job_dir(spark, tables, "warehouse_full_load", run) + f"/run_date={RUN_DATE}"
     raw_customers = read_table(spark, tables, "stg_customers_raw")
     raw_products = read_table(spark, tables, "stg_products_nested")
     write_once(wh.quarantine_customers(raw_customers), f"{base}/quarantine/customers")

@@ -17,6 +17,7 @@ import hashlib
 import os
 import tempfile
 import threading
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -79,16 +80,15 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Output folder of one job over one input folder.
+def job_dir(spark: SparkSession, source_dir: str, job: str, run: str | None = None) -> str:
+    """Output folder of one run of a job over one input folder.
 
-    Keyed by the input folder and the package version, so runs over
-    different inputs (or by another version) never share state, while a
-    rerun over the same input finds its earlier output.
+    Every call gives a new folder, so jobs that run at the same time, or over
+    a table that has grown, never meet each other's files.  A caller that
+    wants to resume a stopped run names it, and gets that run's folder again.
     """
-    from lakeloom import __version__
-    key = hashlib.sha1(f"{os.path.abspath(source_dir)}|{__version__}".encode()).hexdigest()[:12]
-    return f"{warehouse_root(spark)}/lakeloom/{key}/{job}"
+    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    return f"{warehouse_root(spark)}/lakeloom/{key}/{job}/run={run or uuid.uuid4().hex}"
 
 
 _shipping = threading.Lock()

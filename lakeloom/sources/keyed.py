@@ -52,7 +52,8 @@ def append_batches(spark: SparkSession, batches: list[DataFrame], path: str, key
 
 
 # Settings a MySQL connection needs; a missing one is named in the error.
-MYSQL_SETTINGS = ["host", "port", "user", "password", "database"]
+MYSQL_SETTINGS = ["host", "user", "password", "database"]
+MYSQL_PORT = 3306
 
 
 def jdbc_url(kind: str, settings: dict) -> str:
@@ -61,7 +62,7 @@ def jdbc_url(kind: str, settings: dict) -> str:
         missing = [k for k in MYSQL_SETTINGS if not settings.get(k)]
         if missing:
             raise ValueError(f"missing MySQL connection setting: {missing[0]}")
-        return f"jdbc:mysql://{settings['host']}:{settings['port']}/{settings['database']}"
+        return f"jdbc:mysql://{settings['host']}:{settings.get('port') or MYSQL_PORT}/{settings['database']}"
     if kind == "sqlite":
         if not settings.get("path"):
             raise ValueError("missing SQLite connection setting: path")

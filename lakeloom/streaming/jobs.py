@@ -64,8 +64,7 @@ def latest_versions(path: str, spark: SparkSession, key: str) -> DataFrame:
 
 
 def _touched(batch: DataFrame, key: str) -> DataFrame:
-    # One row per key of the micro-batch: bounded by the batch, so it is broadcast.
-    return F.broadcast(batch.select(key).distinct())
+    return batch.select(key).distinct()
 
 
 def stream_sessions(clicks: DataFrame, state_dir: str, run_time, late_after: dt.timedelta | None = None,

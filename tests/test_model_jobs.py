@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators import extraction as ex
 from lakeloom.operators import graph as g
-from lakeloom.operators.prompts import LeadSentenceModel, apply_prompts
+from lakeloom.operators.prompts import KeySentenceModel, apply_prompts
 from lakeloom.plans import model_jobs as mj
 from oracle import assert_same
 
@@ -42,9 +42,9 @@ def test_cleaner_blank_output_keeps_original(spark):
     assert got == {1: ("ok", "keep me"), 2: ("blank", "  "), 3: ("ok", "tidy me")}
 
 
-def test_lead_sentence_model_is_deterministic():
-    m = LeadSentenceModel(max_words=3)
-    assert m(["Q\nText:\nOne two three four. Five."]) == ["One two three"]
+def test_key_sentence_model_reads_the_whole_text():
+    m = KeySentenceModel()
+    assert m(["Q\nText:\nOne two. The cat saw the cat. Text: Five six."]) == ["The cat saw the cat."]
 
 
 def _brute_rules(text, rules):
