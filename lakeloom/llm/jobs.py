@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm import (decontamination, language_id, packing, quality_ledger, repeats, secret_scan,
                           simhash, surrogates, token_counts, warc)
-from lakeloom.llm.scratch import new_folder
+from lakeloom.sources.storage import new_folder
 from lakeloom.operators.iterate import spread
 from lakeloom.session import ship_package
 
