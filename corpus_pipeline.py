@@ -13,8 +13,11 @@ from lakeloom.operators.iterate import spread
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told; a missing language is filled in."""
     model = language_id.fit(docs)
-    found = language_id.identify(spread(docs), model).filter(~F.col("rejected"))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # The row travels as one column, so none of its names can clash.
+    rows = spread(docs).select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "text")
+    found = language_id.identify(rows, model).filter(~F.col("rejected"))
+    lang = F.coalesce(F.col("row")["lang"], "lang_pred").alias("lang")
+    return found.select(*[lang if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -126,4 +126,4 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     own = F.struct("doc_id", F.xxhash64("text").alias("text"))
     rows = docs.select(F.to_json(own).alias("doc_id"), "text")
     leaked = written(find_leaks(rows, benchmark).select(F.col("doc_id").alias("leaked")).distinct(), "leaked")
-    return docs.join(leaked, F.to_json(own) == F.col("leaked"), "left_anti")
+    return docs.join(leaked, F.to_json(own) == leaked["leaked"], "left_anti")

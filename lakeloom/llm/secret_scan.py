@@ -130,7 +130,8 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     Returns the columns of ``docs``; ``n_chars``, where there is one, is counted anew for changed texts.
     """
-    found = find_secrets(docs)
+    # The row travels as one column, so none of its names can clash.
+    found = find_secrets(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "text"))
 
     def step(state: Column, s: Column) -> Column:
         kept = F.substring("text", state["at"] + 1, s["start"] - state["at"])
@@ -144,5 +145,5 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     changed = F.size("secret_spans") > 0
     new = {"text": F.when(changed, cut).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(changed, F.length(cut)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return found.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+        new["n_chars"] = F.when(changed, F.length(cut)).otherwise(F.col("row")["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return found.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
