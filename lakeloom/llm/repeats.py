@@ -182,21 +182,19 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 _STRETCH = pa.schema([("row_key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
 
 
-def _found_runs(docs: DataFrame, length: int) -> DataFrame:
+def _run_hashes(docs: DataFrame, length: int) -> DataFrame:
+    """(anchor, row_key): the hashes of the runs of every row, each once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                found = [runs(t.as_py().encode(), length) for t in part.column(2)]
-                sizes = [len(f[0]) for f in found]
-                own = [np.repeat(part.column(k).to_numpy(), sizes) for k in (0, 1)]
-                anchor, start, size = (np.concatenate([f[k] for f in found]) for k in range(3))
+                found = [np.unique(window_hashes(t.as_py().encode(), length)) for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), *map(pa.array, own), pa.array(start.astype("i4")), pa.array(size.astype("i4"))],
-                    names=["anchor", "owner", "row_key", "start", "size"])
+                    [pa.array(np.concatenate(found)),
+                     pa.array(np.repeat(part.column(0).to_numpy(), [len(f) for f in found]))],
+                    names=["anchor", "row_key"])
 
-    return docs.select("owner", "row_key", "text").mapInArrow(
-        run, "anchor bigint, owner bigint, row_key bigint, start int, size int")
+    return docs.select("row_key", "text").mapInArrow(run, "anchor bigint, row_key bigint")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -208,30 +206,39 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     stretches) and kept (the remaining bytes) for every row.  A null text is
     empty; a null doc_id comes after all others; rows that repeat a doc_id
     don't count against each other.  Only ``doc_id`` and ``text`` are read.
+
+    A text that an earlier document repeats as a whole goes as a whole, and
+    takes no part in the search.
     """
     text = F.coalesce("text", F.lit(""))
-    # Both joins below deal out these same columns, so Spark shuffles the texts once.
+    # All joins below deal out these same columns, so Spark shuffles the texts once.
     docs = docs.select(text.alias("text"), F.coalesce("doc_id", F.lit(NO_ID)).alias("owner"),
                        F.xxhash64("doc_id", text).alias("row_key"))
+    digests = docs.select("row_key", "owner", F.md5(F.col("text").cast("binary")).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+    copies = (digests.join(firsts.filter("first < last"), "digest").filter("owner > first")
+              .select("row_key", F.lit(True).alias("copied")).distinct())
+    own = docs.join(copies, "row_key", "left_anti")
     same = Window.partitionBy("anchor")
-    shared = (_found_runs(docs, length)
-              .select("*", F.min("owner").over(same).alias("low"), F.max("owner").over(same).alias("high"))
-              .filter("low < high").groupBy("row_key")
-              .agg(F.collect_set(F.struct("anchor", "start", "size")).alias("runs")))
+    shared = (_run_hashes(own, length)
+              .select("*", F.min("row_key").over(same).alias("low"), F.max("row_key").over(same).alias("high"))
+              .filter("low < high").groupBy("row_key").agg(F.collect_list("anchor").alias("anchors")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owner, row_key, value, found in zip(*batch.columns):
-                data, found = value.as_py().encode(), found.values
-                starts = found.field("start").to_pylist()
-                texts = [data[a:a + n + length - 1] for a, n in zip(starts, found.field("size").to_pylist())]
-                n = len(starts)
+            for owner, row_key, value, anchors in zip(*batch.columns):
+                data = value.as_py().encode()
+                anchor, starts, sizes = runs(data, length)
+                found = np.isin(anchor, anchors.values.to_numpy())
+                anchor, starts, sizes = anchor[found], starts[found], sizes[found]
+                texts = [data[a:b] for a, b in zip(starts.tolist(), (starts + sizes + length - 1).tolist())]
+                n = len(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [found.field("anchor"), pa.array([owner.as_py()] * n, pa.int64()),
-                     pa.array([row_key.as_py()] * n, pa.int64()), pa.array(starts, pa.int64()),
+                    [pa.array(anchor), pa.array(np.full(n, owner.as_py(), "i8")),
+                     pa.array(np.full(n, row_key.as_py(), "i8")), pa.array(starts.astype("i8")),
                      pa.array(texts, pa.binary())], names=["anchor", "owner", "row_key", "start", "text"])
 
-    snippets = (docs.join(shared, "row_key").select("owner", "row_key", "text", "runs")
+    snippets = (docs.join(shared, "row_key").select("owner", "row_key", "text", "anchors")
                 .mapInArrow(cut, "anchor bigint, owner bigint, row_key bigint, start bigint, text binary"))
     stretches = (snippets.repartition("anchor").sortWithinPartitions("anchor", "text")
                  .mapInArrow(lambda batches: _covered(batches, length), "row_key bigint, start bigint, stop bigint"))
@@ -241,8 +248,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, value, found in zip(*batch.columns):
-                data, spans = value.as_py().encode(), []
+            for doc_id, value, found, copied in zip(*batch.columns):
+                data = value.as_py().encode()
+                spans = [[0, len(data)]] if copied.as_py() and len(data) >= length else []
                 for s in found.as_py() or []:
                     if spans and s["start"] <= spans[-1][1]:
                         spans[-1][1] = max(spans[-1][1], s["stop"])
@@ -255,6 +263,6 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (docs.join(removed, "row_key", "left")
-            .select(F.nullif("owner", F.lit(NO_ID)).alias("doc_id"), "text", "stretches")
+    return (docs.join(removed, "row_key", "left").join(copies, "row_key", "left")
+            .select(F.nullif("owner", F.lit(NO_ID)).alias("doc_id"), "text", "stretches", "copied")
             .mapInArrow(keep, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
