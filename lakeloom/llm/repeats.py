@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM = 16        # bytes of the hashed substrings
+GRAM = 24        # bytes of the hashed substrings, a multiple of eight
 LONGEST_RUN = 64  # windows of a snippet
 SHARD_BYTES = 1 << 16
 BLOCK_BYTES = 1 << 19
@@ -33,7 +33,10 @@ def window_hashes(data: bytes, length: int) -> np.ndarray:
     words = np.frombuffer(data, "u1").astype("u8")
     for size in (1, 2, 4):
         words = words[:-size] | words[size:] << np.uint64(8 * size)
-    gram = words[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    gram = np.zeros(len(data) - GRAM + 1, "u8")
+    for at in range(0, GRAM, 8):
+        gram = (gram ^ words[at:at + len(gram)]) * np.uint64(0x9E3779B97F4A7C15)
+        gram ^= gram >> np.uint64(32)
     gram = (gram ^ gram >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     least, size, span = gram ^ gram >> np.uint64(32), 1, length - GRAM + 1
     while size < span:
@@ -188,13 +191,13 @@ def _run_hashes(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                found = [np.unique(window_hashes(t.as_py().encode(), length)) for t in part.column(1)]
+                found = [np.unique(window_hashes(t.as_py().encode(), length)) for t in part.column(0)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found)),
-                     pa.array(np.repeat(part.column(0).to_numpy(), [len(f) for f in found]))],
+                     pa.array(np.repeat(part.column(2).to_numpy(), [len(f) for f in found]))],
                     names=["anchor", "row_key"])
 
-    return docs.select("row_key", "text").mapInArrow(run, "anchor bigint, row_key bigint")
+    return docs.select("text", "owner", "row_key").mapInArrow(run, "anchor bigint, row_key bigint")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
