@@ -134,7 +134,16 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     alone = {"row_key": [], "start": [], "stop": []}
     open_hash, first_of_hash, held = None, 0, 0
 
+    def emit_whole(row_key: int, at: int, size: int) -> None:
+        alone["row_key"].append(row_key)
+        alone["start"].append(at)
+        alone["stop"].append(at + size)
+
     def emit(row_key: int, at: int, repeated: np.ndarray) -> None:
+        if repeated.all():
+            return emit_whole(row_key, at, len(repeated) - 1 + length)
+        if not repeated.any():
+            return None
         edge = np.flatnonzero(np.diff(np.r_[False, repeated, False]))
         for a, b in zip(edge[::2].tolist(), edge[1::2].tolist()):
             alone["row_key"].append(row_key)
@@ -150,7 +159,7 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             least = min(o for o, _, _ in own)
             for owner, row_key, at in own:
                 if owner > least:
-                    emit(row_key, at, np.ones(len(text) - length + 1, bool))
+                    emit_whole(row_key, at, len(text))
 
     def close_block() -> None:
         nonlocal held
