@@ -76,7 +76,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measurements, failed rules and the current policy's verdict for every document."""
+    """Quality measurements, failed rules and whether the current policy keeps every document."""
     failed = ~quality_ledger.passes("base")
     return quality_ledger.measure(_texts(spark, tables_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
