@@ -23,11 +23,15 @@ GRAM = 24        # bytes of the hashed substrings, a multiple of eight
 LONGEST_RUN = 64  # windows of a snippet
 SHARD_BYTES = 1 << 16
 BLOCK_BYTES = 1 << 19
+HELD_SNIPPETS = 1 << 17  # combined at a time before they are shuffled
 NO_ID = (1 << 63) - 1  # stands for a missing doc_id, after all others
 
 
 def window_hashes(data: bytes, length: int) -> np.ndarray:
-    """Smallest hash of the short substrings of every ``length``-byte window."""
+    """Smallest hash (48 bits) of the short substrings of every ``length``-byte window.
+
+    The low bytes are zero, which saves a sixth of the shuffle of hashes.
+    """
     if len(data) < length:
         return np.zeros(0, "i8")
     words = np.frombuffer(data, "u1").astype("u8")
@@ -43,7 +47,7 @@ def window_hashes(data: bytes, length: int) -> np.ndarray:
         step = min(size, span - size)
         least = np.minimum(least[:-step], least[step:])
         size += step
-    return least.view("i8")
+    return (least >> np.uint64(16) << np.uint64(16)).view("i8")
 
 
 def runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,7 +177,7 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         held = 0
 
     for batch in batches:
-        for anchor, owner, row_key, at, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for anchor, text, places in zip(*(c.to_pylist() for c in batch.columns)):
             if anchor != open_hash:
                 close_hash()
                 if held >= BLOCK_BYTES:
@@ -183,7 +187,7 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                 texts.append(text)
                 members.append([])
                 held += len(text)
-            members[-1].append((owner, row_key, at))
+            members[-1].extend(zip(places[::3], places[1::3], places[2::3]))
         yield pa.RecordBatch.from_pydict(alone, schema=_STRETCH)
         alone = {k: [] for k in alone}
     close_hash()
@@ -194,6 +198,13 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 _STRETCH = pa.schema([("row_key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
 
 
+def _combined(held: dict[tuple[int, bytes], list[int]]) -> pa.RecordBatch:
+    """One row per hash and snippet; ``places`` lists owner, row_key and first window of each occurrence."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([k for k, _ in held], pa.int64()), pa.array([t for _, t in held], pa.binary()),
+         pa.array(held.values(), pa.list_(pa.int64()))], names=["anchor", "text", "places"])
+
+
 def _run_hashes(docs: DataFrame, length: int) -> DataFrame:
     """(anchor, row_key): the hashes of the runs of every row, each once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +237,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     # All joins below deal out these same columns, so Spark shuffles the texts once.
     docs = docs.select(text.alias("text"), F.coalesce("doc_id", F.lit(NO_ID)).alias("owner"),
                        F.xxhash64("doc_id", text).alias("row_key"))
-    digests = docs.select("row_key", "owner", F.md5(F.col("text").cast("binary")).alias("digest"))
+    digests = docs.select("row_key", "owner", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
     copies = (digests.join(firsts.filter("first < last"), "digest").filter("owner > first")
               .select("row_key", F.lit(True).alias("copied")).distinct())
@@ -238,20 +249,21 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held: dict[tuple[int, bytes], list[int]] = {}
             for owner, row_key, value, anchors in zip(*batch.columns):
-                data = value.as_py().encode()
+                data, owner, row_key = value.as_py().encode(), owner.as_py(), row_key.as_py()
                 anchor, starts, sizes = runs(data, length)
                 found = np.isin(anchor, anchors.values.to_numpy())
-                anchor, starts, sizes = anchor[found], starts[found], sizes[found]
-                texts = [data[a:b] for a, b in zip(starts.tolist(), (starts + sizes + length - 1).tolist())]
-                n = len(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(np.full(n, owner.as_py(), "i8")),
-                     pa.array(np.full(n, row_key.as_py(), "i8")), pa.array(starts.astype("i8")),
-                     pa.array(texts, pa.binary())], names=["anchor", "owner", "row_key", "start", "text"])
+                starts, ends = starts[found], (starts + sizes + length - 1)[found]
+                for key, a, b in zip(anchor[found].tolist(), starts.tolist(), ends.tolist()):
+                    held.setdefault((key, data[a:b]), []).extend((owner, row_key, a))
+                if len(held) >= HELD_SNIPPETS:
+                    yield _combined(held)
+                    held = {}
+            yield _combined(held)
 
     snippets = (docs.join(shared, "row_key").select("owner", "row_key", "text", "anchors")
-                .mapInArrow(cut, "anchor bigint, owner bigint, row_key bigint, start bigint, text binary"))
+                .mapInArrow(cut, "anchor bigint, text binary, places array<bigint>"))
     stretches = (snippets.repartition("anchor").sortWithinPartitions("anchor", "text")
                  .mapInArrow(lambda batches: _covered(batches, length), "row_key bigint, start bigint, stop bigint"))
     removed = stretches.groupBy("row_key").agg(
