@@ -4,7 +4,8 @@ Patterns catch known forms.  Other keys show themselves by how evenly they
 use their characters: over each candidate string a window slides, and its
 Shannon entropy is kept up to date from the count of the character that
 enters and the one that leaves.  How much entropy is suspicious depends on the
-character class of the string; known harmless forms are suppressed.
+character class of the string; known harmless forms are suppressed.  A path is
+judged segment by segment, since a key can be one of them.
 
 Everything is built-in expressions on single rows: no shuffle, no Python.
 """
@@ -30,9 +31,19 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}
 # Character classes from the narrowest, with the least entropy (bits per character) of a window.
 CLASSES = ((r"\A[0-9+-]+\z", 9.0), (r"\A[0-9a-fA-F-]+\z", 3.1), (r"\A[a-z0-9_-]+\z|\A[A-Z0-9_-]+\z", 3.7),
            (r"\A.+\z", 3.9))
-# Harmless forms: identifiers, integrity hashes, paths, and placeholders.
-ALLOWED = (r"\A[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z", r"\Asha(1|256|384|512)-",
-           r"/.*/.*/", r"(?i)example|sample|placeholder|changeme|dummy|x{6}")
+# Harmless forms: identifiers and integrity hashes.
+ALLOWED = r"\A[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z|\Asha(1|256|384|512)-"
+# Paths and placeholders are mostly harmless, but can hold a secret in one of their segments.
+MIXED = r"/.*/.*/|(?i:example|sample|placeholder|changeme|dummy|x{6})"
+SEGMENT = r"(?<![A-Za-z0-9+_=-])(?=[A-Za-z+_=-]*+[0-9])[A-Za-z0-9+_=-]{20,}+"
+# Words and numbers with separators between them, as in titles and file names.
+WORDS = (r"\A(?:(?:(?:[A-Z]?[a-z]{2,15}+(?![a-z]))++|[A-Z]{2,15}+(?![A-Za-z])|[A-Za-z](?![A-Za-z]))?+[0-9]{0,8}+"
+         r"(?:[+_=-]++|\z))++\z")
+# The last character of a run of one class; random base64 changes class at two of three characters, words rarely.
+CHANGE = r"[a-z](?![a-z])|[A-Z](?![A-Z])|[0-9](?![0-9])|[+/_=-]"
+LEAST_CHANGES = 0.42
+# Base64 has both cases, and does not begin like a path of words.
+BASE64 = r"\A(?=.*[A-Z])(?=.*[a-z])(?!/?[a-z]+/[a-z]+/)"
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -67,40 +78,58 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     that change.
     """
     codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(SYMBOLS), c))
+    # Each character with the one that leaves the window as it enters, so that a step looks nothing up in the text.
+    moves = F.arrays_zip(codes.alias("new"), F.concat(F.array_repeat(F.lit(-1), window), codes).alias("gone"))
 
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
 
-    def step(state: Column, i: Column) -> Column:
-        new, counts = F.get(codes, i), state["counts"]
-        gone = F.when(i >= window, F.get(codes, i - window)).otherwise(F.lit(-1))
+    def step(state: Column, move: Column) -> Column:
+        new, gone, counts = move["new"], move["gone"], state["counts"]
         more, fewer = F.get(counts, new), F.coalesce(F.get(counts, gone), F.lit(1))
         total = (F.when(new == gone, state["total"])
                  .otherwise(state["total"] + weight(more + 1) - weight(more) + weight(fewer - 1) - weight(fewer)))
         moved = F.transform(counts, lambda n, k: n + (k == new).cast("int") - (k == gone).cast("int"))
-        entropy = F.when(i >= window - 1, F.lit(math.log2(window)) - total / window).otherwise(F.lit(0.0))
-        return F.struct(moved.alias("counts"), total.alias("total"), F.greatest(state["most"], entropy).alias("most"))
+        entropy = F.when(state["n"] >= window - 1, F.lit(math.log2(window)) - total / window).otherwise(F.lit(0.0))
+        return F.struct(moved.alias("counts"), total.alias("total"), F.greatest(state["most"], entropy).alias("most"),
+                        (state["n"] + 1).alias("n"))
 
     start = F.struct(F.array_repeat(F.lit(0), len(SYMBOLS) + 1).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, step)["most"]
+                     F.lit(0.0).alias("most"), F.lit(0).alias("n"))
+    return F.aggregate(F.filter(moves, lambda m: m["new"].isNotNull()), start, step)["most"]
 
 
 def _looks_random(value: Column) -> Column:
-    """Enough entropy for the character class of ``value``, and not of an allowed form."""
+    """Enough entropy for the character class of ``value``."""
     least = F.lit(CLASSES[-1][1])
     for pattern, bits in reversed(CLASSES[:-1]):
         least = F.when(value.rlike(pattern), F.lit(bits)).otherwise(least)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
-    return F.when(allowed, False).otherwise(window_entropy(value) >= least)
+    return window_entropy(value) >= least
+
+
+def _random_segments(run: Column) -> Column:
+    """Spans of the random-looking segments of a path or placeholder; all of it where it is base64 throughout."""
+    value = run["value"]
+    base64 = value.rlike(BASE64) & (F.regexp_count(value, F.lit(CHANGE)) >= LEAST_CHANGES * F.length(value))
+
+    def is_secret(s: Column) -> Column:
+        part = F.substring(value, s["start"] + 1, s["end"] - s["start"])
+        return F.when(part.rlike(ALLOWED) | part.rlike(WORDS), False).otherwise(_looks_random(part))
+
+    parts = F.transform(F.filter(_spans(value, ENTROPY, SEGMENT, 0, WINDOW), is_secret), lambda s: F.struct(
+        (run["span"]["start"] + s["start"]).alias("start"), s["order"].alias("order"),
+        (run["span"]["start"] + s["end"]).alias("end"), s["kind"].alias("kind")))
+    return F.when(base64 & _looks_random(value), F.array(run["span"])).otherwise(parts)
 
 
 def _random_spans(text: Column) -> Column:
-    """Spans of the candidate strings that look random."""
-    spans = _spans(text, ENTROPY, CANDIDATE, 0, WINDOW)
-    return F.filter(spans, lambda s: _looks_random(F.substring(text, s["start"] + 1, s["end"] - s["start"])))
+    """Spans of the candidate strings, or of their segments, that look random."""
+    runs = F.transform(_spans(text, ENTROPY, CANDIDATE, 0, WINDOW), lambda s: F.struct(
+        s.alias("span"), F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("value")))
+    return F.flatten(F.transform(runs, lambda run: (
+        F.when(run["value"].rlike(ALLOWED), F.array())
+        .when(run["value"].rlike(MIXED), _random_segments(run))
+        .when(_looks_random(run["value"]), F.array(run["span"])).otherwise(F.array()))))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
