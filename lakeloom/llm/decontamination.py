@@ -4,7 +4,8 @@ Numbers, quantities with units and names become typed placeholders, and the
 rest is lower-cased words.  Windows of these templates are joined by hash.
 Windows that line up between one document and one item must then use their
 slots consistently: a value of the item always stands for the same value in
-the document.  Everything is built-in expressions: no Python runs on rows.
+the document.  Items without a telling window are matched by longer windows or
+as a whole.  Everything is built-in expressions: no Python runs on rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from lakeloom.sources.storage import written
 WINDOW = 8
 # A window must hold at least this many words that are not placeholders.
 LEAST_WORDS = 5
+# Length of the windows of items whose shorter ones hold too many placeholders.
+LONG_WINDOW = 16
 # Item windows broadcast at once (about 100 bytes each); more are joined in several passes.
 BROADCAST_WINDOWS = 200_000
 
@@ -45,41 +48,78 @@ def _is_slot(word: Column) -> Column:
     return word.isin(*MARKS)
 
 
-def _windows(words: str) -> Column:
-    """Hash of every window of a template; none for texts shorter than a window."""
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW),
-                         lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))
-    return F.when(F.size(words) >= WINDOW, hashes)
+def _windows(words: str, lengths: list[int]) -> Column:
+    """Hash of every window of a template, one length after another; none for texts shorter than a window."""
+    def of(length: int) -> Column:
+        hashes = F.transform(F.sequence(F.lit(0), F.size(words) - length),
+                             lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
+        return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
 
+    return F.concat(*map(of, lengths))
 
-def _slots(words: str, values: str, at: Column) -> Column:
+
+def _start(words: str, lengths: list[int], place: str, length: str) -> Column:
+    """Where in the template the window of this ``length`` at ``place`` among the hashes starts."""
+    start, earlier = F.col(place), F.lit(0)
+    for n in lengths:
+        start = F.when(F.col(length) == n, F.col(place) - earlier).otherwise(start)
+        earlier = earlier + F.greatest(F.size(words) - (n - 1), F.lit(0))
+    return start
+
+
+def _slots(words: str, values: str, at: str, length: str) -> Column:
     """Values that the placeholders of the window at ``at`` stand for."""
-    before = F.size(F.filter(F.slice(words, 1, at), _is_slot))
-    inside = F.size(F.filter(F.slice(words, at + 1, WINDOW), _is_slot))
+    before = F.size(F.filter(F.slice(words, 1, F.col(at)), _is_slot))
+    inside = F.size(F.filter(F.slice(words, F.col(at) + 1, F.col(length)), _is_slot))
     return F.slice(values, before + 1, inside)
 
 
-def _prepared(table: DataFrame, key: str) -> DataFrame:
-    """Template and window hashes per row.
-
-    Generate windows from it with an outer generator: for an inner one Spark
-    filters on the size of the arrays first, and computes them once more for
-    every window in doing so.
-    """
+def _templates(table: DataFrame, key: str) -> DataFrame:
+    """key, words and text of every row."""
     text = F.coalesce("text", F.lit(""))
-    return (table.select(F.col(key).alias("key"), template(text).alias("words"), text.alias("text"))
-            .withColumn("hashes", _windows("words")))
+    return table.select(F.col(key).alias("key"), template(text).alias("words"), text.alias("text"))
+
+
+def _alone(text: str) -> Column:
+    """Pattern that finds these words, in lower case, as a sentence or line of their own."""
+    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.concat(F.lit(r"(?:\A|[^\p{L}\p{N}\x20,-])\s*+"), F.array_join(words, r"[^\p{L}\p{N}]+"),
+                    F.lit(r"\x20*+(?:\z|[^\p{L}\p{N}\x20,-])"))
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
-    """hash, item_id, item_at and item_slots of every telling window of the benchmark."""
-    words = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW), lambda w: ~_is_slot(w)))
-    return (_prepared(benchmark, "item_id")
-            .withColumn("values", F.regexp_extract_all("text", F.lit(SLOT), F.lit(0)))
-            .select("key", "words", "values", F.posexplode_outer("hashes").alias("at", "hash"))
-            .filter(words >= LEAST_WORDS)
-            .select("hash", F.col("key").alias("item_id"), F.col("at").alias("item_at"),
-                    _slots("words", "values", F.col("at")).alias("item_slots")).distinct())
+    """The windows that tell an item of the benchmark: hash, length, item_id, item_at, item_slots, verbatim and alone.
+
+    These are its windows of ``WINDOW`` words with enough words besides the
+    placeholders; without any, such windows of ``LONG_WINDOW``; without these,
+    the whole template or all its long windows.  If they hold few words,
+    ``verbatim`` asks for the item's own values; for the shortest items
+    ``alone`` is a pattern that the document must match as well.
+    """
+    size = F.size("words")
+
+    def n_words(at: Column, length: Column) -> Column:
+        return F.size(F.filter(F.slice("words", at + 1, length), lambda w: ~_is_slot(w)))
+
+    def telling(length: int) -> Column:
+        starts = F.when(size >= length, F.sequence(F.lit(0), size - length)).otherwise(F.array().cast("array<int>"))
+        return F.filter(starts, lambda at: n_words(at, F.lit(length)) >= LEAST_WORDS)
+
+    length = (F.when(F.size("short") > 0, WINDOW).when(F.size("long") > 0, LONG_WINDOW)
+              .otherwise(F.least(size, F.lit(LONG_WINDOW))))
+    starts = (F.when(F.size("short") > 0, F.col("short")).when(F.size("long") > 0, F.col("long"))
+              .otherwise(F.sequence(F.lit(0), size - F.col("length"))))
+    words = n_words(F.col("item_at"), F.col("length"))
+    # A long template tells an item also when only half of it is words.
+    tells = (words >= LEAST_WORDS) | ((F.col("length") >= WINDOW) & (2 * words >= F.col("length")))
+    return (_templates(benchmark, "item_id").filter(size > 0)
+            .withColumns({"values": F.regexp_extract_all("text", F.lit(SLOT), F.lit(0)),
+                          "short": telling(WINDOW), "long": telling(LONG_WINDOW)})
+            .withColumn("length", length)
+            .select("key", "words", "values", "text", "length", F.explode_outer(starts).alias("item_at"))
+            .select(F.xxhash64(F.slice("words", F.col("item_at") + 1, F.col("length"))).alias("hash"), "length",
+                    F.col("key").alias("item_id"), "item_at", _slots("words", "values", "item_at", "length").alias("item_slots"),
+                    (~tells).alias("verbatim"), F.when(size < LEAST_WORDS, _alone("text")).alias("alone")).distinct())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -88,26 +128,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Takes doc_id and text of ``docs``, item_id and text of ``benchmark``, and
     returns doc_id, item_id, n_windows (item windows found in the best
     alignment) and reparameterised (whether slots hold other values).  Rows
-    with the same doc_id count as one document.  Null and empty texts, and
-    items shorter than a window, match nothing.
+    with the same doc_id count as one document.  Null and empty texts match
+    nothing; items of fewer than ``LEAST_WORDS`` words only count where they
+    are a sentence or line of their own.
 
     The item windows are counted before they are broadcast; a benchmark of
     more than ``BROADCAST_WINDOWS`` windows is searched in several passes.
     """
     items = written(item_windows(benchmark), "item_windows")
-    passes = max(1, ceil(items.count() / BROADCAST_WINDOWS))
+    sizes = {r["length"]: r["count"] for r in items.groupBy("length").count().collect()}
+    passes, lengths = max(1, ceil(sum(sizes.values()) / BROADCAST_WINDOWS)), sorted(sizes) or [WINDOW]
+    # Use an outer generator: for an inner one Spark filters on the size of the
+    # arrays first, and computes them once more for every window in doing so.
+    windows = (_templates(docs, "doc_id").withColumn("hashes", _windows("words", lengths))
+               .select("key", "words", "text", F.posexplode_outer("hashes").alias("place", "hash")))
     found = None
     for n in range(passes):
         part = items.filter(F.pmod("hash", F.lit(passes)) == n)
-        hits = (_prepared(docs, "doc_id").select("key", "words", "text", F.posexplode_outer("hashes").alias("at", "hash"))
-                .join(F.broadcast(part), "hash"))
+        hits = windows.join(F.broadcast(part), "hash")
         found = hits if found is None else found.unionByName(hits)
     values = F.regexp_extract_all("text", F.lit(SLOT), F.lit(0))
     slots = F.when(F.size("item_slots") > 0, F.arrays_zip(
-        F.col("item_slots").alias("item"), _slots("words", "values", F.col("at")).alias("doc")))
-    aligned = (found.withColumn("values", F.when(F.size("item_slots") > 0, values))
+        F.col("item_slots").alias("item"), _slots("words", "values", "at", "length").alias("doc")))
+    own = F.coalesce(~F.exists("slots", lambda s: ~s["item"].eqNullSafe(s["doc"])), F.lit(True))
+    aligned = (found.filter(F.col("alone").isNull() | F.regexp_like(F.lower("text"), F.col("alone")))
+               .withColumns({"values": F.when(F.size("item_slots") > 0, values),
+                             "at": _start("words", lengths, "place", "length")})
                .select(F.col("key").alias("doc_id"), "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-                       slots.alias("slots"))
+                       slots.alias("slots"), "verbatim")
+               .filter(~F.col("verbatim") | own)
                .groupBy("doc_id", "item_id", "shift")
                .agg(F.count_distinct("item_at").alias("n_windows"),
                     F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))

@@ -103,6 +103,18 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontamination.find_leaks(frame, bench.limit(0)).count() == 0
 
 
+def test_leaks_of_short_and_dense_items(spark):
+    capital, pays, why = "What is the capital of France?", "If Anna pays 5 dollars and Ben pays 7 dollars", "Why not?"
+    dense = "Now add " + ", ".join(str(n) for n in range(30, 50))
+    docs = [(1, f"Some quiz. {capital} Paris."), (2, capital.replace("France", "Norway")), (3, f"so {pays.lower()[:3]}{pays[3:]} each"),
+            (4, pays.replace("Anna", "Carl").replace("7", "9")), (5, "That is why not all of them came."),
+            (6, "He asked: why not? Nobody knew."), (7, f"Well. {dense} and more"), (8, "add " + ", ".join(map(str, range(60, 90))))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, capital), (2, pays), (3, why), (4, dense)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.reparameterised for r in decontamination.find_leaks(frame, bench).collect()}
+    assert found == {(1, 1): False, (2, 1): True, (3, 2): False, (4, 2): True, (6, 3): False, (7, 4): False}
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/\r\nx", "é" * 600), (2, None, "é" * 600), (3, "http://c", ""), (None, "http://d", "<p>\r\n\r\nWARC/1.1</p>")]
     frame = spark.createDataFrame(pages, "record_id long, target_uri string, payload string")
