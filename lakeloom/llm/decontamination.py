@@ -4,7 +4,7 @@ Numbers, quantities with units and names become typed placeholders, and the
 rest is lower-cased words.  Windows of these templates are joined by hash.
 Windows that line up between one document and one item must then use their
 slots consistently: a value of the item always stands for the same value in
-the document.  Items without a telling window are matched by longer windows or
+the document.  Otherwise only windows with the item's own values count.  Items without a telling window are matched by longer windows or
 as a whole.  Everything is built-in expressions: no Python runs on rows.
 """
 
@@ -20,6 +20,8 @@ from lakeloom.sources.storage import written
 WINDOW = 8
 # A window must hold at least this many words that are not placeholders.
 LEAST_WORDS = 5
+# Windows with the item's own values that outweigh contradictory slots; a single one may be a stock phrase.
+LEAST_OWN = 2
 # Length of the windows of items whose shorter ones hold too many placeholders.
 LONG_WINDOW = 16
 # Item windows broadcast at once (about 100 bytes each); more are joined in several passes.
@@ -151,19 +153,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots = F.when(F.size("item_slots") > 0, F.arrays_zip(
         F.col("item_slots").alias("item"), _slots("words", "values", "at", "length").alias("doc")))
     own = F.coalesce(~F.exists("slots", lambda s: ~s["item"].eqNullSafe(s["doc"])), F.lit(True))
-    aligned = (found.filter(F.col("alone").isNull() | F.regexp_like(F.lower("text"), F.col("alone")))
-               .withColumns({"values": F.when(F.size("item_slots") > 0, values),
-                             "at": _start("words", lengths, "place", "length")})
-               .select(F.col("key").alias("doc_id"), "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-                       slots.alias("slots"), "verbatim")
-               .filter(~F.col("verbatim") | own)
-               .groupBy("doc_id", "item_id", "shift")
-               .agg(F.count_distinct("item_at").alias("n_windows"),
-                    F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
+    # Conditions on single hits are columns, not filters: Spark would move those into
+    # the join, which then copies the text for every window.
+    hits = (found.withColumns({"values": F.when(F.size("item_slots") > 0, values),
+                               "at": _start("words", lengths, "place", "length"),
+                               "fits": F.col("alone").isNull() | F.regexp_like(F.lower("text"), F.col("alone"))})
+            .select(F.col("key").alias("doc_id"), "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
+                    slots.alias("slots"), "verbatim", "fits").withColumn("own", own))
+    counts = F.col("fits") & (F.col("own") | ~F.col("verbatim"))
+    aligned = (hits.groupBy("doc_id", "item_id", "shift")
+               .agg(F.size(F.collect_set(F.when(counts, F.col("item_at")))).alias("n_windows"),
+                    F.size(F.collect_set(F.when(counts & F.col("own"), F.col("item_at")))).alias("n_own"),
+                    F.array_distinct(F.flatten(F.collect_set(F.when(counts, F.col("slots"))))).alias("slots")))
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))
     changed = F.exists("slots", lambda s: ~s["item"].eqNullSafe(s["doc"]))
-    return (aligned.filter(consistent).groupBy("doc_id", "item_id")
-            .agg(F.max("n_windows").alias("n_windows"), F.min(changed).alias("reparameterised")))
+    n_windows = F.when(consistent, F.col("n_windows")).when(F.col("n_own") >= LEAST_OWN, F.col("n_own")).otherwise(0)
+    return (aligned.select("doc_id", "item_id", n_windows.alias("n_windows"), changed.alias("changed"))
+            .filter("n_windows > 0").groupBy("doc_id", "item_id")
+            .agg(F.max("n_windows").cast("bigint").alias("n_windows"), F.min("changed").alias("reparameterised")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -115,6 +115,15 @@ def test_leaks_of_short_and_dense_items(spark):
     assert found == {(1, 1): False, (2, 1): True, (3, 2): False, (4, 2): True, (6, 3): False, (7, 4): False}
 
 
+def test_leaks_with_contradictory_slots(spark):
+    item = ("The old bridge over the river was built in 1999 and the new town hall next to it was also finished in "
+            "1999 by the same group of workers who came from the north, so how old are both of them now?")
+    docs = [(1, "2001".join(item.rsplit("1999", 1))), (2, item.replace("1999", "1980", 1).replace("1999", "1990"))]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1, 2} and all(r.reparameterised and r.n_windows > 1 for r in found)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/\r\nx", "é" * 600), (2, None, "é" * 600), (3, "http://c", ""), (None, "http://d", "<p>\r\n\r\nWARC/1.1</p>")]
     frame = spark.createDataFrame(pages, "record_id long, target_uri string, payload string")
