@@ -67,7 +67,22 @@ class Cipher:
         return hashlib.shake_256(self.key + tweak.encode("utf-8", "surrogatepass")).digest(2 * size)
 
     def text(self, kind: str, value: str, fixed: int = 0) -> str:
-        """Replace the letters and digits of ``value`` after the first ``fixed`` characters.
+        """Replace ``value`` by another text of its format, one-to-one.
+
+        The value is enciphered, moved on by one place and deciphered, which
+        leaves no value as it is.
+        """
+        out = list(self._shifted(kind, value, fixed, 1))
+        for k in range(len(out) - 1, fixed - 1, -1):
+            if out[k] in _GROUP:
+                alphabet, place = _GROUP[out[k]]
+                out[k] = alphabet[(place + 1) % len(alphabet)]
+                if place + 1 < len(alphabet):
+                    break
+        return self._shifted(kind, "".join(out), fixed, -1)
+
+    def _shifted(self, kind: str, value: str, fixed: int, sign: int) -> str:
+        """Encipher (``sign`` 1) or decipher (-1) the letters and digits after the first ``fixed`` characters.
 
         The characters are dealt to two halves that shift each other in turn
         by keyed amounts, which can be undone and so never maps two values of
@@ -75,21 +90,25 @@ class Cipher:
         """
         out, at = list(value), [k for k, c in enumerate(value) if k >= fixed and c in _GROUP]
         halves = at[::2], at[1::2]
-        for turn in range(6):
+        for turn in range(6)[::sign]:
             moved, other = halves[turn % 2], halves[1 - turn % 2]
             tweak = f"{kind}\0{turn}\0{len(value)}\0" + "".join(out[k] for k in other)
             stream = self._stream(tweak, len(moved))
             for n, k in enumerate(moved):
                 alphabet, place = _GROUP[out[k]]
                 shift = int.from_bytes(stream[2 * n:2 * n + 2], "big")
-                out[k] = alphabet[(place + shift) % len(alphabet)]
+                out[k] = alphabet[(place + sign * shift) % len(alphabet)]
         return "".join(out)
 
     def first_name(self, name: str) -> str:
         """Another name of the same script and gender; unknown names are enciphered."""
         names = _GENDER.get(name)
         if names is None:
-            return self.text("name", name)
+            # Listed names are surrogates of each other only.
+            new = self.text("name", name)
+            while new in _GENDER:
+                new = self.text("name", new)
+            return new
         return names[(names.index(name) + 1 + self._stream("first" + names[0], 1)[0] % (len(names) - 1)) % len(names)]
 
 
@@ -103,11 +122,15 @@ def _card(cipher: Cipher, value: str) -> str:
 
 
 def _ip(cipher: Cipher, value: str) -> str:
-    """Encipher the 32-bit number, so that the result is an address again."""
+    """Encipher the 32-bit number, move it on by one and decipher it, so that another address results."""
     number = int.from_bytes(bytes(map(int, value.split("."))), "big")
     left, right = number >> 16, number & 0xFFFF
     for turn in range(4):
         left, right = right, left ^ int.from_bytes(cipher._stream(f"ip{turn}:{right}", 1), "big")
+    number = ((left << 16 | right) + 1) % (1 << 32)
+    left, right = number >> 16, number & 0xFFFF
+    for turn in range(4)[::-1]:
+        left, right = right ^ int.from_bytes(cipher._stream(f"ip{turn}:{left}", 1), "big"), left
     return ".".join(map(str, (left << 16 | right).to_bytes(4, "big")))
 
 
@@ -145,24 +168,15 @@ def replace_entities(text: str, cipher: Cipher) -> tuple[str, dict[str, str], di
     """(new text, kinds by value, surrogates by value).
 
     Each later mention of a name's part is replaced like the first one, so
-    references within the text stay whole.  A surrogate that already stands
-    for another value, or that the text itself contains, is enciphered again
-    until it is free.
+    references within the text stay whole.  A surrogate depends on the key and
+    the value alone; all values are replaced in one pass, so one may equal
+    another value of the text.
     """
     kinds = find_entities(text)
     if not kinds:
         return text, kinds, {}
-    given: dict[str, str] = {}
-    taken: set[str] = set()
-    for value in sorted(kinds):
-        kind = kinds[value]
-        new = cipher.first_name(value) if kind == "name" else REPLACE[kind](cipher, value)
-        for _ in range(100):
-            if new not in taken and new not in kinds and new != value:
-                break
-            new = cipher.text("name", new) if kind == "name" else REPLACE[kind](cipher, new)
-        given[value] = new
-        taken.add(new)
+    given = {value: cipher.first_name(value) if kind == "name" else REPLACE[kind](cipher, value)
+             for value, kind in kinds.items()}
     longest_first = sorted(given, key=len, reverse=True)
     mentions = [rf"(?<!\w){regex.escape(v)}(?!\w)" if kinds[v] == "name" else regex.escape(v) for v in longest_first]
     return regex.sub("|".join(mentions), lambda m: given[m.group()], text), kinds, given
