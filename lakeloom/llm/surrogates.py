@@ -19,31 +19,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # First names by script and gender; a name is replaced by another of its list.
-FIRST_NAMES = [
-    "Alice Anna Carla Clara Elena Emma Eva Julia Laura Lucia Maria Marie Nina Olivia Sara Sofia".split(),
-    "Adam Alex Carlos David Felix Hugo James Jan John Lucas Marco Martin Paul Peter Robert Thomas".split(),
-    "Анна Вера Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    "Алексей Андрей Борис Виктор Иван Михаил Николай Павел".split(),
-]
+FIRST_NAMES = [names.split() for names in (
+    """Alice Anna Carla Clara Elena Emma Eva Julia Laura Lucia Maria Marie Nina Olivia Sara Sofia Jennifer Mary
+    Patricia Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Betty Sandra Margaret Ashley
+    Kimberly Emily Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy
+    Angela Shirley Brenda Pamela Nicole Samantha Katherine Catherine Christine Christina Rachel Carolyn Janet
+    Heather Diane Julie Joyce Kelly Joan Evelyn Hannah Megan Andrea Jacqueline Martha Teresa Sophie Sophia
+    Isabella Isabel Camille Chloe Manon Claire Nathalie Isabelle Valerie Monique Brigitte Petra Sabine Ursula
+    Monika Claudia Heike Katrin Anja Greta Lena Johanna Carmen Ana Marta Pilar Beatriz Rosa Lucía María Giulia
+    Chiara Francesca Paola Ingrid Astrid Agnieszka Katarzyna Magdalena Fatima Aisha Priya Yuki Amélie Hélène
+    Zoé Fatma Ayşe""",
+    """Adam Alex Carlos David Felix Hugo James Jan John Lucas Marco Martin Paul Peter Robert Thomas Michael William
+    Richard Joseph Charles Christopher Daniel Matthew Anthony Mark Donald Steven Stephen Andrew Kenneth Joshua
+    Kevin Brian George Timothy Ronald Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Larry Justin
+    Scott Brandon Benjamin Samuel Gregory Alexander Patrick Jack Dennis Jerry Tyler Aaron Henry Douglas Nathan
+    Zachary Kyle Walter Ethan Noah Liam Oliver Simon Philip Pierre Michel Philippe Nicolas Antoine Julien
+    Laurent Olivier François Jacques Louis Hans Klaus Jürgen Wolfgang Stefan Andreas Matthias Markus Sebastian
+    Tobias Florian Jonas Lukas Karl Heinz Uwe Juan José Jose Luis Miguel Javier Antonio Manuel Pedro Pablo
+    Diego Fernando Sergio Giovanni Giuseppe Luca Matteo Lorenzo Lars Erik Sven Piotr Tomasz Mohammed Muhammad
+    Ahmed Ali Omar Hassan Ibrahim Raj Rahul Hiroshi Kenji Mehmet""",
+    """Анна Вера Елена Ирина Мария Наталья Ольга Татьяна Анастасия Екатерина Светлана Юлия Людмила Галина Дарья
+    Ксения Марина Нина Полина Софья Алина Валентина Виктория Евгения Оксана Лариса""",
+    """Алексей Андрей Борис Виктор Иван Михаил Николай Павел Александр Дмитрий Сергей Владимир Максим Евгений Олег
+    Игорь Юрий Роман Артём Константин Антон Денис Кирилл Григорий Пётр Фёдор Василий Анатолий""",
+    """Μαρία Ελένη Κατερίνα Βασιλική Σοφία Αγγελική Γεωργία Δήμητρα Άννα Ειρήνη Ιωάννα Χριστίνα""",
+    """Γιώργος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Βασίλης Χρήστος Αθανάσιος Μιχάλης Γεώργιος Ιωάννης Νικόλαος
+    Ανδρέας""",
+)]
 # Forms of address; the names after them are personal.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа".split()
+TITLES = ("Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа "
+          "Mister Doctor Professor Sir Sr Sra Signor Signora Mme Mlle Κύριος Κυρία κύριος κυρία господин госпожа").split()
+# Phrases that introduce a name.
+INTRODUCTIONS = ("my name is|My name is|mein Name ist|Mein Name ist|ich heiße|Ich heiße|je m'appelle|Je m'appelle|me llamo|"
+                 "Me llamo|mi chiamo|Mi chiamo|меня зовут|Меня зовут|με λένε|Με λένε")
 
 # Letters and digits are only exchanged within one of these groups.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
              "àáâäèéêëíîïóôöùúûü", "ÀÁÂÄÈÉÊËÍÎÏÓÔÖÙÚÛÜ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
-             "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ"]
-
-_NAME = r"\p{Lu}[\p{Ll}'’-]+"
-_FIRST = "|".join(n for names in FIRST_NAMES for n in names)
+             "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ", "ёіїє", "ЁІЇЄ", "ґђјљњћџў", "ҐЂЈЉЊЋЏЎ",
+             "ãåæõøœąęěőűůāēīōūăýìò", "ÃÅÆÕØŒĄĘĚŐŰŮĀĒĪŌŪĂÝÌÒ", "çćčďđğłńňñřśšşťțźżž", "ÇĆČĎĐĞŁŃŇÑŘŚŠŞŤȚŹŻŽ",
+             "αεηιουω", "ΑΕΗΙΟΥΩ", "άέήίόύώ", "ΆΈΉΊΌΎΏ", "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+             # Armenian, Georgian, Hebrew, Arabic, Devanagari, kana, Han and Hangul letters.
+             *("".join(map(chr, range(first, last + 1))) for first, last in (
+                 (0x531, 0x556), (0x561, 0x586), (0x10D0, 0x10F0), (0x5D0, 0x5EA), (0x620, 0x63A), (0x641, 0x64A),
+                 (0x915, 0x939), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3)))]
+
+# Also O'Brien, McDonald and Anne-Marie, but without the s of a genitive.
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:(?:['’-](?!s\b)\p{Lu}?|\p{Lu})\p{Ll}+)*+"
 PATTERNS = {
     "email": regex.compile(r"[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
     "card": regex.compile(r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)"),
     "phone": regex.compile(r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
-                           r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)"),
+                           r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+                           # National forms with a trunk 0 (9 to 12 digits, no dates) or 8.
+                           r"|(?<![\d.,:/-])(?!\d\d[./-]\d\d[./-]\d{4})(?=(?:[ ()./-]{0,2}\d){9,12}(?![ ./-]?\d))"
+                           r"\(?0[1-9]\d{0,3}\)?(?:[ ./-]{0,2}\d{2,8}){1,4}"
+                           r"|8[ -]?\(\d{3}\) ?\d{3}[ -]\d{2}[ -]\d{2})(?!\w)"),
     "national_id": regex.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "ip": regex.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"),
-    "name": regex.compile(rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.? ({_NAME})(?: ({_NAME}))?"
-                          rf"|({_FIRST}) ({_NAME}))(?!\w)"),
+    "name": regex.compile(rf"(?<!\w)(?:(?:(?:{'|'.join(TITLES)})\.?|{INTRODUCTIONS}) ({_NAME})(?: (?:\p{{Lu}}\. )?({_NAME}))?"
+                          rf"|(\L<first>) (?:\p{{Lu}}\. )?({_NAME}))(?!\w)", first=[n for names in FIRST_NAMES for n in names]),
 }
 KINDS = list(PATTERNS)
 
@@ -135,8 +170,12 @@ def _ip(cipher: Cipher, value: str) -> str:
 
 
 def _phone(cipher: Cipher, value: str) -> str:
-    country = regex.match(r"\+\d{1,3}(?=[ .(-])", value)
-    return cipher.text("phone", value, fixed=country.end() if country else 0)
+    """Keep the country code or the trunk 0; other numbers get no 0 in its place."""
+    kept = regex.match(r"\+\d{1,3}(?=[ .(-])|\(?0", value)
+    new = cipher.text("phone", value, fixed=kept.end() if kept else 0)
+    while not kept and regex.match(r"\(?0", new):
+        new = cipher.text("phone", new)
+    return new
 
 
 def _email(cipher: Cipher, value: str) -> str:
