@@ -158,11 +158,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = MAX
 def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` left when one document of each near-duplicate group stays.
 
-    The document with the smallest doc_id stays, once if its row is repeated.
-    Rows without a doc_id stay as well: no group can name them.
+    The document with the smallest doc_id stays, once if its row is repeated;
+    one without a doc_id only stays where no other has any.  Rows are told
+    apart by doc_id and text, so different texts may share an id.
     """
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .select(*[F.col(f"`{c}`") for c in docs.columns])
-            .unionByName(docs.filter("doc_id is null")))
+    own = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_groups(docs.select(own.alias("doc_id"), "text"), shingle, max_bits)
+    ids = docs.select(own.alias("own"), "doc_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "own")
+    first = (ids.join(groups.select(F.col("doc_id").alias("own"), "component_id").distinct(), "own")
+             .groupBy("component_id").agg(F.min(rank)["own"].alias("own")).select("own"))
+    # The row travels as one column, so none of its names can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), own.alias("own"))
+    return (rows.join(first, "own", "left_semi").dropDuplicates(["own"])
+            .select(*[F.col("row").getField(c).alias(c) for c in docs.columns]))

@@ -124,6 +124,13 @@ def test_leaks_with_contradictory_slots(spark):
     assert {r.doc_id for r in found} == {1, 2} and all(r.reparameterised and r.n_windows > 1 for r in found)
 
 
+def test_one_of_each_with_shared_and_missing_ids(spark):
+    a, b, c = ("the cat sat on the mat today", "seven ships sailed far beyond northern ice", "no bread was left at noon")
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (None, a), (None, c), (None, c), (2, a)], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c)], key=str)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/\r\nx", "é" * 600), (2, None, "é" * 600), (3, "http://c", ""), (None, "http://d", "<p>\r\n\r\nWARC/1.1</p>")]
     frame = spark.createDataFrame(pages, "record_id long, target_uri string, payload string")
