@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import (decontamination, language_id, packing, quality_ledger, repeats, secret_scan,
+from lakeloom.llm import (decontamination, language_id, packing, passages, quality_ledger, repeats, secret_scan,
                           simhash, surrogates, token_counts, warc)
 from lakeloom.sources.storage import new_folder
 from lakeloom.operators.iterate import spread
@@ -94,6 +94,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps when passages of 13 words from earlier documents are removed."""
+    found = passages.remove_passages(_texts(spark, tables_dir), length=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(_texts(spark, tables_dir), shingle=3, max_bits=3)
