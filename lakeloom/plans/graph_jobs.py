@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.operators import entities, patterns
 from lakeloom.operators import graph as g
-from lakeloom.session import job_dir
+from lakeloom.session import job_dir, ship_package
 from lakeloom.sources.storage import write_table, write_text_lines
 from lakeloom.sources.tables import read_table
 
@@ -120,6 +121,35 @@ def rdf_graph_export(spark, tables):
     return triples
 
 
+# Who designed places in which country.
+PLACES_OF_DESIGNERS = [("?place", g.NAMESPACE + "DESIGNED_BY", "?designer"), ("?place", g.NAMESPACE + "LOCATED_IN", "?country"),
+                       ("?country", g.RDF_TYPE, g.NAMESPACE + "Country")]
+
+
+def query_rdf_graph(spark, tables):
+    """Designers and the countries where their places are, by triple patterns over the merged graph."""
+    triples = write_table(g.build_rdf(_docs(spark, tables)), f"{job_dir(spark, tables, 'query_rdf_graph')}/triples")
+    return patterns.match_patterns(triples, PLACES_OF_DESIGNERS, ["?designer", "?country"])
+
+
+def weigh_entity_facts(spark, tables):
+    """Every stated property value of every entity with the documents behind it, best supported first."""
+    return entities.weigh_facts(_docs(spark, tables))
+
+
+def merge_partner_graph(spark, tables):
+    """One graph of our and a partner's documents; spellings of one name become one vertex.
+
+    Writes the spellings with their main names, and the merged triples.
+    """
+    ship_package(spark)
+    both = _docs(spark, tables).select("nodes", "relationships").unionByName(
+        read_table(spark, tables, "partner_graphs").select("nodes", "relationships"))
+    base = job_dir(spark, tables, "merge_partner_graph")
+    names = write_table(entities.main_names(both), f"{base}/entity_names")
+    return write_table(entities.merged_triples(both, names), f"{base}/triples")
+
+
 _NS = g.NAMESPACE
 _MINT = "'" + _NS + "' || replace({0}, ' ', '_')"
 
@@ -219,3 +249,23 @@ FILTER_BY_EDGE_SQL = _subgraph_sql(
     "UNION SELECT dst FROM e WHERE label IN (" + ", ".join(f"'{x}'" for x in EDGE_VALUES) + ")")
 
 RDF_GRAPH_EXPORT_SQL = BUILD_RDF_SQL
+
+QUERY_RDF_GRAPH_SQL = f"""
+WITH t AS ({BUILD_RDF_SQL})
+SELECT DISTINCT d.object AS designer, l.object AS country
+FROM t d JOIN t l ON d.subject = l.subject JOIN t c ON l.object = c.subject
+WHERE d.predicate = '{_NS}DESIGNED_BY' AND l.predicate = '{_NS}LOCATED_IN' AND NOT l.is_literal
+  AND c.predicate = '{g.RDF_TYPE}' AND c.object = '{_NS}Country' AND NOT c.is_literal
+"""
+
+WEIGH_ENTITY_FACTS_SQL = f"""
+WITH d AS (SELECT DISTINCT nodes, relationships FROM graph_documents),
+m AS (SELECT row_number() OVER () AS doc, nodes FROM d),
+n AS (SELECT doc, unnest(nodes) AS n FROM m),
+p AS (SELECT doc, n.id AS id, unnest(n.properties) AS p FROM n WHERE n.id IS NOT NULL),
+f AS (SELECT {_MINT.format('id')} AS subject, {_MINT.format('p.key')} AS predicate, p.value AS object,
+             count(DISTINCT doc) AS documents
+      FROM p WHERE p.key IS NOT NULL AND p.value IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY subject, predicate ORDER BY documents DESC, object) AS INTEGER) AS rank
+FROM f
+"""

@@ -77,6 +77,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("doc_id", T.LongType()), ("nodes", T.ArrayType(_NODE)),
         ("relationships", T.ArrayType(_RELATION)),
         ("extracted_at", T.TimestampType()), ("extractor", T.StringType())),
+    "graph_texts": _schema(("doc_id", T.LongType()), ("text", T.StringType())),
+    "partner_graphs": _schema(
+        ("doc_id", T.LongType()), ("nodes", T.ArrayType(_NODE)),
+        ("relationships", T.ArrayType(_RELATION))),
     "model_replies": _schema(
         ("reply_id", T.LongType()), ("doc_id", T.LongType()),
         ("agent", T.StringType()), ("reply_text", T.StringType()),

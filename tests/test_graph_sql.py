@@ -18,6 +18,8 @@ CASES = {
     "select_subgraph": (gj.select_subgraph, gj.SELECT_SUBGRAPH_SQL),
     "filter_by_node": (gj.filter_by_node, gj.FILTER_BY_NODE_SQL),
     "filter_by_edge": (gj.filter_by_edge, gj.FILTER_BY_EDGE_SQL),
+    "query_rdf_graph": (gj.query_rdf_graph, gj.QUERY_RDF_GRAPH_SQL),
+    "weigh_entity_facts": (gj.weigh_entity_facts, gj.WEIGH_ENTITY_FACTS_SQL),
     "rdf_graph_export": (gj.rdf_graph_export, gj.RDF_GRAPH_EXPORT_SQL),
 }
 
