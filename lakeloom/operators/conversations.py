@@ -106,3 +106,38 @@ def stop_summary(summary: DataFrame) -> DataFrame:
     # One row per (app, reason): a small table.
     share = F.col("conversations") / F.sum("conversations").over(Window.partitionBy("app"))
     return g.select("app", "stop_reason", "conversations", "kept_messages", share.alias("share"))
+
+
+_SPACE = r"[\s&&[^\n]]*+"
+# A fenced block: a line of three backticks and at most one word, lines that don't start with three
+# backticks, and the first line that does.  Every repetition is possessive, so the search never goes
+# back and takes time in proportion to the text.
+CODE_BLOCK = (rf"(?mdU)^{_SPACE}```{_SPACE}([^\s`]*+){_SPACE}\n"
+              rf"((?:(?!{_SPACE}```)[^\n]*+\n)*+){_SPACE}```[^\n]*+")
+
+
+def code_blocks(messages: DataFrame) -> DataFrame:
+    """(conv_id, seq, block, app, source, language, code): the fenced blocks of all messages.
+
+    Blocks are numbered from 1 within their message.  What follows the backticks of a closing
+    line is ignored, and a block that never closes gives no row.  ``language`` is the word after
+    the opening backticks in lower case, null without one; ``code`` holds the lines in between
+    unchanged.  Exact repeated messages count once; null content holds no code.
+    """
+    coded = messages.filter(F.col("content").contains("```")).distinct()
+    found = coded.select("conv_id", "seq", "app", "source", F.posexplode_outer(
+        F.regexp_extract_all("content", F.lit(CODE_BLOCK), F.lit(0))).alias("_at", "_text")).filter(F.col("_at").isNotNull())
+    lines = F.regexp_extract("_text", CODE_BLOCK, 2)
+    return found.select(
+        "conv_id", "seq", (F.col("_at") + 1).cast("int").alias("block"), "app", "source",
+        F.nullif(F.lower(F.regexp_extract("_text", CODE_BLOCK, 1)), F.lit("")).alias("language"),
+        F.substr(lines, F.lit(1), F.greatest(F.length(lines) - 1, F.lit(0))).alias("code"))
+
+
+def mark_last_block(blocks: DataFrame) -> DataFrame:
+    """Add ``is_last``: whether no later block of the conversation exists.
+
+    The last place of each conversation is an aggregate joined back, so a long conversation is never one task's window.
+    """
+    last = blocks.groupBy("conv_id").agg(F.max(F.struct("seq", "block")).alias("_last"))
+    return (blocks.join(last, "conv_id").withColumn("is_last", F.struct("seq", "block") == F.col("_last")).drop("_last"))

@@ -8,7 +8,7 @@ most 48 rows per cookie and day, however many hits a crawler makes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_GAP_SECONDS = 30 * 60
@@ -70,3 +70,39 @@ def sessionize(clicks: DataFrame, run_time, gap_seconds: int = DEFAULT_GAP_SECON
         (F.unix_seconds("session_end_utc") - F.unix_seconds("session_start")).cast("long")
         .alias("session_duration_sec"),
         F.lit(run_time).cast("timestamp").alias("ingestion_dt"))
+
+
+def page_moves(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """(from_page, to_page, moves): how often visitors went from one page to the next within a session.
+
+    Sessions are those of :func:`sessionize`.  A session enters its first page from null and leaves
+    its last page to null, so every page is entered as often as it is left.  Hits of equal time follow one another by
+    page; hits equal in cookie, time and page count once.
+
+    Neighbours are paired within slots as long as the gap, which never cross a session; then
+    one row per slot, with its first and last hit, pairs the slots of a cookie.  So no window holds more than a
+    slot's hits or a cookie's slots.
+    """
+    gap = gap_seconds * 1_000_000
+    hits = (clicks.filter((F.col("cookie_id") != "") & F.col("timestamp_utc").isNotNull())
+            .select("cookie_id", F.floor(F.unix_micros("timestamp_utc") / gap).alias("_slot"),
+                    F.col("timestamp_utc").alias("_time"), "page_url").distinct())
+    # Both steps need a slot's hits together; dealing them out once serves the two.
+    hits = hits.repartition("cookie_id", "_slot")
+    follows = F.lead("page_url").over(Window.partitionBy("cookie_id", "_slot").orderBy("_time", "page_url"))
+    inside = (hits.select(F.col("page_url").alias("from_page"), follows.alias("to_page"))
+              .filter(F.col("to_page").isNotNull()))
+    hit = F.struct("_time", "page_url")
+    slots = hits.groupBy("cookie_id", "_slot").agg(F.min(hit).alias("_first"), F.max(hit).alias("_last"))
+    in_time = Window.partitionBy("cookie_id").orderBy("_slot")
+    slots = slots.select("_first", "_last", F.lag("_last").over(in_time).alias("_before"), F.lead("_first").over(in_time).alias("_after"))
+
+    def joined(earlier: Column, later: Column) -> Column:
+        return F.coalesce(F.unix_micros(later["_time"]) - F.unix_micros(earlier["_time"]) <= gap, F.lit(False))
+
+    came, went = joined(F.col("_before"), F.col("_first")), joined(F.col("_last"), F.col("_after"))
+    # Into each slot, from the slot before or from outside; out of it only when the session ends there.
+    into = F.struct(F.when(came, F.col("_before")["page_url"]).alias("from_page"), F.col("_first")["page_url"].alias("to_page"))
+    out = F.when(~went, F.struct(F.col("_last")["page_url"].alias("from_page"), F.lit(None).cast("string").alias("to_page")))
+    across = slots.select(F.explode(F.filter(F.array(into, out), lambda m: m.isNotNull())).alias("m")).select("m.*")
+    return inside.unionByName(across).groupBy("from_page", "to_page").agg(F.count("*").alias("moves"))

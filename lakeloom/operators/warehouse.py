@@ -310,6 +310,49 @@ def build_sales_fact(lines: DataFrame, dim_customer: DataFrame, dim_product: Dat
         F.col("gross_sales_line_total").alias("sales_amount"))
 
 
+def sales_facts_with_keys(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """:func:`build_sales_fact` with the business keys ``customer_id`` and ``product_id`` kept beside the surrogate keys."""
+    cust = (dim_customer.filter("is_current")
+            .select(F.col("customer_id").cast("long").alias("customer_id"), "customer_sk"))
+    keyed = (lines.join(cust, "customer_id", "left").join(dim_product.select("product_id", "product_sk"), "product_id", "left"))
+    return keyed.select(
+        "order_id", F.date_format("order_date", "yyyyMMdd").cast("int").alias("date_key"),
+        F.coalesce("customer_sk", F.lit(-1)).cast("long").alias("customer_sk"),
+        F.coalesce("product_sk", F.lit(-1)).cast("long").alias("product_sk"),
+        "quantity", F.col("gross_sales_line_total").alias("sales_amount"), "customer_id", "product_id")
+
+
+def repair_missing_keys(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Give facts with an unknown customer or product (-1) their key, where the dimension has it by now.
+
+    A customer gets the version with the earliest start date.  Other keys and all
+    measures stay, row for row; only rows with a missing key look anything up, so repairing again changes nothing.
+    """
+    first = (dim_customer.groupBy(F.col("customer_id").cast("long").alias("_customer"))
+             .agg(F.min(F.struct("start_date", "customer_sk"))["customer_sk"].alias("_customer_sk")))
+    product = dim_product.select(F.col("product_id").alias("_product"), F.col("product_sk").alias("_product_sk"))
+    lost = lambda sk, key: F.when(F.col(sk) == -1, F.col(key))  # null where nothing is to be repaired
+    found = (facts.join(first, lost("customer_sk", "customer_id") == F.col("_customer"), "left")
+             .join(product, lost("product_sk", "product_id") == F.col("_product"), "left"))
+    return found.withColumns({"customer_sk": F.coalesce("_customer_sk", "customer_sk"),
+                              "product_sk": F.coalesce("_product_sk", "product_sk")}).select(*facts.columns)
+
+
+def monthly_sales(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """(month, country, category, orders, quantity, sales) of the facts; null where a key is unknown.
+
+    Facts are summed per order and key pair before the dimensions are joined, so repeated lines of an order travel once.
+    """
+    month = F.trunc(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "month")
+    orders = (fact.groupBy(month.alias("month"), "order_id", "customer_sk", "product_sk")
+              .agg(F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales")))
+    known = (orders.join(dim_customer.select("customer_sk", "country"), "customer_sk", "left")
+             .join(dim_product.select("product_sk", "category"), "product_sk", "left"))
+    return (known.groupBy("month", "country", "category")
+            .agg(F.countDistinct("order_id").alias("orders"), F.sum("quantity").alias("quantity"),
+                 F.sum("sales").cast("decimal(31,2)").alias("sales")))
+
+
 def unmatched_fact_keys(fact: DataFrame) -> DataFrame:
     """Per date key, fact rows whose customer or product lookup failed."""
     return (fact.groupBy("date_key")

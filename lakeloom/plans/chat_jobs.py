@@ -46,6 +46,13 @@ def triage_payloads(spark, tables):
     return payloads.triage(read_table(spark, tables, "model_replies"))
 
 
+def collect_agent_code(spark, tables):
+    """Every code block that the assistants wrote, with the last one of each conversation marked."""
+    base = job_dir(spark, tables, "collect_agent_code")
+    blocks = write_table(conv.code_blocks(read_table(spark, tables, "agent_messages")), f"{base}/blocks")
+    return conv.mark_last_block(blocks)
+
+
 _RULES = ", ".join(f"('{a}', '{p}', {c})" for a, (p, c) in conv.STOP_RULES.items())
 _ROLES = ", ".join(f"('{a}', '{s}', '{r}')" for a, m in conv.DISPLAY_ROLES.items() for s, r in m.items())
 

@@ -26,7 +26,8 @@ PRODUCT_FIRST_RUN_BEFORE = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 EXISTING_MAX_KEY = 1000
 
 
-def _silver_lines(spark: SparkSession, tables: str) -> DataFrame:
+def silver_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Enriched order lines of all raw orders."""
     return wh.enrich_orders(read_table(spark, tables, "stg_orders"),
                             read_table(spark, tables, "stg_order_items"),
                             read_table(spark, tables, "test_accounts"), RUN_TIME)
@@ -125,7 +126,7 @@ FROM ({_PRICE_PARTS_SQL}) WHERE price IS NULL
 
 def enrich_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Silver orders_enriched."""
-    return write_table(_silver_lines(spark, tables),
+    return write_table(silver_lines(spark, tables),
                        f"{job_dir(spark, tables, 'enrich_orders')}/silver/orders_enriched")
 
 
@@ -178,11 +179,31 @@ FROM n GROUP BY cookie_id, sno
 """
 
 
+def page_flow(spark: SparkSession, tables: str) -> DataFrame:
+    """Moves from page to page within sessions, with the pages where sessions start and end."""
+    return sessions.page_moves(read_table(spark, tables, "stg_web_clickstream"))
+
+
+PAGE_FLOW_SQL = """
+WITH h AS (
+  SELECT DISTINCT cookie_id AS c, timestamp_utc AS ts, page_url AS p FROM stg_web_clickstream
+  WHERE cookie_id IS NOT NULL AND cookie_id <> '' AND timestamp_utc IS NOT NULL),
+n AS (
+  SELECT c, ts, p, lag(p) OVER w AS before, lead(p) OVER w AS after,
+         coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000, true) AS opens,
+         coalesce(epoch_us(lead(ts) OVER w) - epoch_us(ts) > 1800000000, true) AS closes
+  FROM h WINDOW w AS (PARTITION BY c ORDER BY ts, p)),
+m AS (SELECT CASE WHEN NOT opens THEN before END AS from_page, p AS to_page FROM n
+      UNION ALL SELECT p, NULL FROM n WHERE closes)
+SELECT from_page, to_page, count(*) AS moves FROM m GROUP BY ALL
+"""
+
+
 # -------------------------------------------------------------------- gold
 
 def daily_sales_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Gold agg_regional_daily from the enriched orders."""
-    out = wh.daily_sales(_silver_lines(spark, tables))
+    out = wh.daily_sales(silver_lines(spark, tables))
     return write_table(out, f"{job_dir(spark, tables, 'daily_sales_totals')}/gold/agg_regional_daily")
 
 
@@ -324,7 +345,7 @@ def customer_dim_as_of(spark: SparkSession, tables: str) -> DataFrame:
 def _sales_fact(spark: SparkSession, tables: str) -> DataFrame:
     dim_c = warehouse_monthly_reloads(spark, tables)
     dim_p = load_product_dim(spark, tables)
-    return wh.build_sales_fact(_silver_lines(spark, tables), dim_c, dim_p)
+    return wh.build_sales_fact(silver_lines(spark, tables), dim_c, dim_p)
 
 
 def build_sales_fact(spark: SparkSession, tables: str) -> DataFrame:
@@ -360,7 +381,7 @@ def warehouse_full_load(spark: SparkSession, tables: str, run: str | None = None
                            f"{base}/silver/customers_master")
     catalog = write_once(wh.standardize_products(raw_products, RUN_TIME),
                          f"{base}/silver/products_catalog")
-    lines = write_once(_silver_lines(spark, tables), f"{base}/silver/orders_enriched")
+    lines = write_once(silver_lines(spark, tables), f"{base}/silver/orders_enriched")
     write_once(sessions.sessionize(read_table(spark, tables, "stg_web_clickstream"), RUN_TIME),
                f"{base}/silver/user_sessions")
     dim_p = write_once(wh.load_product_dimension(None, catalog), f"{base}/gold/dim_product")
@@ -387,7 +408,7 @@ def max_measure_for_entity(spark: SparkSession, tables: str) -> DataFrame:
     from lakeloom.operators.catalog import max_for_entity
     customers = wh.clean_customers(read_table(spark, tables, "stg_customers_raw"), RUN_DATE, RUN_TIME)
     chosen = customers.filter(F.col("country") == "Norway").select("customer_id")
-    facts = _silver_lines(spark, tables).select(
+    facts = silver_lines(spark, tables).select(
         F.col("customer_id").cast("long").alias("customer_id"), "gross_sales_line_total")
     out = max_for_entity(chosen.select(F.col("customer_id").cast("long").alias("customer_id")),
                          facts, "customer_id", "gross_sales_line_total", "max_line_total")
