@@ -6,10 +6,12 @@ The ``*_SQL`` constants state the same results in SQL over a view named
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators import entities, patterns
+from lakeloom.operators import entities, patterns, relations
 from lakeloom.operators import graph as g
 from lakeloom.session import job_dir, ship_package
 from lakeloom.sources.storage import write_table, write_text_lines
@@ -150,6 +152,33 @@ def merge_partner_graph(spark, tables):
     return write_table(entities.merged_triples(both, names), f"{base}/triples")
 
 
+# Extractions before this time teach how texts word relations; later texts are new.
+LEARN_BEFORE = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+
+
+def learn_graph_extraction(spark, tables):
+    """Typed relations of new texts, by wordings learned from earlier extractions.
+
+    Writes the wordings, the relations, their RDF triples, and precision and
+    recall against what is known of the new texts.
+    """
+    base = job_dir(spark, tables, "learn_graph_extraction")
+    graphs = _docs(spark, tables)
+    texts = read_table(spark, tables, "graph_texts")
+    old = graphs.filter(F.col("extracted_at") < F.lit(LEARN_BEFORE))
+    types = write_table(relations.entity_types(old), f"{base}/entity_types")
+    taught = texts.join(old.select("doc_id"), "doc_id", "left_semi")
+    wordings = write_table(relations.learn_wordings(old, taught, types), f"{base}/wordings")
+    new = texts.join(old.select("doc_id"), "doc_id", "left_anti")
+    found = write_table(relations.extract_relations(new, wordings, types), f"{base}/relations")
+    as_graph = found.select(F.array(F.struct("source", "target", F.col("relation_type").alias("type"), F.lit(None).alias("properties")))
+                            .alias("relationships"))
+    write_table(g.relation_triples(as_graph), f"{base}/triples")
+    later = graphs.join(old.select("doc_id"), "doc_id", "left_anti")
+    write_table(relations.extraction_quality(found, later, types), f"{base}/quality")
+    return found
+
+
 _NS = g.NAMESPACE
 _MINT = "'" + _NS + "' || replace({0}, ' ', '_')"
 
