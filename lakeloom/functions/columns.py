@@ -62,6 +62,25 @@ def single_json(col: Column) -> Column:
     return F.when((n1 == 1) & (n2 == 2), F.variant_get(w1, "$[0]", "variant"))
 
 
+# Stands before a number that is kept as text; a private-use character, which texts don't hold.
+_NUMBER = "\ue000"
+# Strings and other text up to the next number outside of strings, from where the last match ended.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def with_numbers_as_text(json: Column) -> Column:
+    """JSON text with its numbers as marked strings, so that parsing doesn't rewrite ``1e3`` or ``1.50``.
+
+    Read parts of it as strings by ``from_json`` and turn them back with :func:`exact_json`.
+    """
+    return F.regexp_replace(json, _NEXT_NUMBER, f'$1"{_NUMBER}$2"')
+
+
+def exact_json(part: Column) -> Column:
+    """Compact JSON text of a value of :func:`with_numbers_as_text`: keys in their order, numbers as written."""
+    return F.regexp_replace(part, f'"?{_NUMBER}([0-9.eE+-]++)"?', "$1")
+
+
 # JSON kind of each leading type word that ``schema_of_variant`` reports for parsed JSON.
 _VARIANT_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean",
                   "VOID": "null", "BIGINT": "number", "INT": "number", "SMALLINT": "number",

@@ -36,6 +36,25 @@ def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
         rows, "table_name string, ordinal int, column_name string, data_type string, nullable boolean")
 
 
+# Expressions that call any Java method by its name.
+_JAVA_CALLS = {"CallMethodViaReflection", "TryReflect"}
+
+
+def _items(seq) -> list:
+    return [seq.apply(k) for k in range(seq.size())]
+
+
+def _is_java_call(expression) -> bool:
+    return (expression.getClass().getSimpleName() in _JAVA_CALLS
+            or any(map(_is_java_call, _items(expression.children()))))
+
+
+def _calls_java(plan) -> bool:
+    """Whether an analysed plan, its inputs or its subqueries call Java methods by name."""
+    return (any(map(_is_java_call, _items(plan.expressions())))
+            or any(map(_calls_java, [*_items(plan.children()), *_items(plan.innerChildren())])))
+
+
 _TRAILING = re.compile(r";\s*$")
 
 
@@ -45,16 +64,19 @@ def checked_select(spark: SparkSession, sql: str, args: dict | None = None) -> s
     The text (one trailing semicolon allowed) is analysed wrapped as
     ``SELECT * FROM (...)``: Spark's own parser accepts that only for a single
     query, so INSERT, DROP, CREATE, UPDATE, DELETE, ALTER, SET and multiple
-    statements fail before anything runs.  Nothing is executed here.
+    statements fail before anything runs.  Functions that call Java methods by name are
+    looked for in the analysed plan.  Nothing is executed here.
     """
     text = _TRAILING.sub("", sql.strip())
     if not text:
         raise WriteRejected("empty statement")
     try:
         wrapped = f"SELECT * FROM (\n{text}\n)"
-        (spark.sql(wrapped, args) if args else spark.sql(wrapped)).schema
+        analysed = (spark.sql(wrapped, args) if args else spark.sql(wrapped))._jdf.queryExecution().analyzed()
     except (ParseException, AnalysisException) as err:
         raise WriteRejected(f"not a single read-only query: {err.getMessage()[:200]}") from err
+    if _calls_java(analysed):
+        raise WriteRejected("functions that call Java methods can have side effects")
     return text
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.columns import single_json, strip_unicode, variant_kind
+from lakeloom.functions.columns import exact_json, single_json, strip_unicode, variant_kind, with_numbers_as_text
 
 # Tools an agent may call, by exact name.
 REGISTERED_TOOLS = ["build_from_text"]
@@ -18,7 +18,7 @@ def triage(replies: DataFrame, tools: list[str] = REGISTERED_TOOLS, text: str =
     and it has a '{' before a later '}', the text from the first '{' to the
     last '}' is parsed instead.  An object with a ``tool`` key is a 'call'
     of a registered tool or an 'unknown_tool'; anything else falls back to
-    the raw text.
+    the raw text.  A ``tool`` that is no string is given as its compact JSON text.
     """
     s = strip_unicode(F.col(text))
     first = F.instr(s, "{")
@@ -32,7 +32,8 @@ def triage(replies: DataFrame, tools: list[str] = REGISTERED_TOOLS, text: str =
     tool = F.col("_tool")
     is_call = tool.isNotNull()
     tool_text = F.when(variant_kind(tool) == "string", F.try_variant_get(tool, "$", "string")) \
-        .otherwise(F.to_json(tool))
+        .otherwise(F.coalesce(exact_json(F.from_json(with_numbers_as_text(
+            F.when(F.col("_v1").isNotNull(), s).otherwise(inner)), "tool string")["tool"]), F.lit("null")))
     args = F.when(is_call, F.variant_get(F.col("_v"), "$.args", "variant"))
 
     def arg(name):

@@ -14,7 +14,13 @@ from lakeloom.plans import (approx_jobs, chat_jobs, graph_jobs, lineage_jobs, qu
     "DROP VIEW stg_orders", "CREATE TABLE t AS SELECT 1", "DELETE FROM stg_orders",
     "UPDATE stg_orders SET order_id = 1", "ALTER VIEW stg_orders RENAME TO x",
     "SELECT 1; SELECT 2", "SELECT 1; DROP VIEW stg_orders", "", "   ;  ",
-    "SET spark.sql.ansi.enabled=false", "CACHE TABLE stg_orders"])
+    "SET spark.sql.ansi.enabled=false", "CACHE TABLE stg_orders",
+    "SELECT java_method('java.lang.System', 'setProperty', 'lakeloom.test', 'x')",
+    "SELECT order_id FROM stg_orders WHERE `reflect`('java.lang.System', 'setProperty', 'lakeloom.test', 'x') = ''",
+    "WITH x AS (SELECT try_reflect('java.lang.System', 'setProperty', 'lakeloom.test', 'x') a) SELECT * FROM x",
+    "SELECT 1 WHERE EXISTS (SELECT java_method('java.lang.System', 'setProperty', 'lakeloom.test', 'x'))",
+    "SELECT (SELECT max(reflect('java.lang.System', 'setProperty', 'lakeloom.test', 'x'))) FROM stg_orders",
+    "SELECT 1 WHERE '1' IN (SELECT reflect('java.lang.System', 'setProperty', 'lakeloom.test', 'x'))"])
 def test_writes_and_multiple_statements_are_rejected(spark, sf001, sql):
     query_jobs._register(spark, sf001, ["stg_orders"])
     before = spark.table("stg_orders").count()
@@ -22,6 +28,11 @@ def test_writes_and_multiple_statements_are_rejected(spark, sf001, sql):
         catalog.run_readonly_sql(spark, sql)
     assert spark.table("stg_orders").count() == before
     assert spark.catalog.tableExists("stg_orders")
+    assert spark.sparkContext._jvm.System.getProperty("lakeloom.test") is None
+
+
+def test_harmless_texts_are_not_rejected(spark):
+    assert catalog.run_readonly_sql(spark, "SELECT 'reflect(java_method(' AS a, (SELECT 2) AS b").first() == ("reflect(java_method(", 2)
 
 
 def test_one_trailing_semicolon_and_parameters(spark, sf001):

@@ -48,12 +48,22 @@ def _python_triage(text):
         args = args if isinstance(args, dict) else {}
         def val(k):
             x = args.get(k)
-            return None if x is None else x if isinstance(x, str) else json.dumps(x, separators=(",", ":"))
+            return x if isinstance(x, str) else None
         kind = "call" if isinstance(t, str) and t in payloads.REGISTERED_TOOLS else "unknown_tool"
         return (kind, tool, val("text"), val("model"), None)
     return ("fallback", None, None, None, text)
 
 
+def test_tools_that_are_no_strings_keep_their_text(spark):
+    # Made-up replies for the test.
+    tools = ["2.0", "1e3", '{"b": 1.50, "a": [1, "2 3"]}', "null", "true", '"-7"', "-7"]
+    replies = spark.createDataFrame([(n, f'Use {{"x": "tool 5", "tool": 1, "tool": {t}, "args": {{"text": 5}}}} now')
+                                     for n, t in enumerate(tools)], "reply_id long, reply_text string")
+    found = payloads.triage(replies).orderBy("reply_id").collect()
+    assert [r.tool for r in found] == ["2.0", "1e3", '{"b":1.50,"a":[1,"2 3"]}', "null", "true", "-7", "-7"]
+    assert {(r.kind, r.arg_text) for r in found} == {("unknown_tool", None)}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_triage_matches_a_json_parser(spark, request, folder):
     path = request.getfixturevalue(folder)
