@@ -67,7 +67,9 @@ ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKL
 # Also O'Brien, McDonald and Anne-Marie, but without the s of a genitive.
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:(?:['’-](?!s\b)\p{Lu}?|\p{Lu})\p{Ll}+)*+"
 PATTERNS = {
-    "email": regex.compile(r"[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
+    # An address starts where no character of one precedes, so a long run of letters is read once. Of two
+    # addresses without anything between them, only the first is found.
+    "email": regex.compile(r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
     "card": regex.compile(r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)"),
     "phone": regex.compile(r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
                            r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
