@@ -199,6 +199,37 @@ def cycle_tables(edges: DataFrame) -> DataFrame:
     return multi.unionByName(loops)
 
 
+def rebuild_order(edges: DataFrame) -> DataFrame:
+    """(table_name, wave, group_name, group_size): when to rebuild each table of the lineage.
+
+    Tables that feed each other form one group, named after its smallest table, and share a wave.
+    Every other edge leads to a later wave, and each group comes as early as that allows.
+
+    A group is in wave n or later when one in wave n - 1 or later feeds it.  So each round
+    keeps only the edges behind the groups just reached; the rounds are as many as the waves.
+    """
+    names = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    groups = checkpointed(names.join(strongly_connected(edges), "node", "left")
+                          .select("node", F.coalesce("component", "node").alias("group")))
+    between = (edges.join(groups.select(F.col("node").alias("src"), F.col("group").alias("from")), "src")
+               .join(groups.select(F.col("node").alias("dst"), F.col("group").alias("to")), "dst")
+               .filter(F.col("from") != F.col("to")).select("from", "to").distinct())
+    left = checkpointed(between)
+    waves = groups.select("group", F.lit(1).alias("wave")).distinct()
+    for wave in count(2):
+        reached = left.select(F.col("to").alias("group")).distinct()
+        if reached.isEmpty():
+            break
+        waves = waves.unionByName(reached.withColumn("wave", F.lit(wave)))
+        if wave % 20 == 0:  # keep the plan short on long chains
+            waves = checkpointed(waves.groupBy("group").agg(F.max("wave").alias("wave")))
+        left = checkpointed(left.join(reached, F.col("from") == F.col("group"), "left_semi"))
+    last = waves.groupBy("group").agg(F.max("wave").alias("wave"))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
+    return (groups.join(last, "group").join(sizes, "group")
+            .select(F.col("node").alias("table_name"), "wave", F.col("group").alias("group_name"), "group_size"))
+
+
 def quality_flags(manifests: DataFrame) -> DataFrame:
     """Problems to review: scripts without lineage and suspicious steps."""
     no_lineage = (manifests.filter(F.col("lineage").isNull() | (F.size("lineage") == 0))

@@ -106,3 +106,40 @@ def page_moves(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> Dat
     out = F.when(~went, F.struct(F.col("_last")["page_url"].alias("from_page"), F.lit(None).cast("string").alias("to_page")))
     across = slots.select(F.explode(F.filter(F.array(into, out), lambda m: m.isNotNull())).alias("m")).select("m.*")
     return inside.unionByName(across).groupBy("from_page", "to_page").agg(F.count("*").alias("moves"))
+
+
+def page_path(url: Column) -> Column:
+    """Path of a page in lower case, without scheme, host, query string, fragment and trailing slashes."""
+    path = F.regexp_replace(F.regexp_replace(url, r"^([A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*", ""), r"(?s)[?#].*", "")
+    return F.lower(F.rtrim(path, F.lit("/")))
+
+
+def funnel(clicks: DataFrame, pages: list[str], gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """(day, step, page, sessions, day_sessions): how many sessions get through ``pages`` in this order.
+
+    Sessions are those of :func:`sessionize` and count on the UTC day they start.  A session
+    reaches a step with its first hit on that page that is not earlier than the hit with which it
+    reached the step before.  Every day with sessions has a row for every step.
+
+    Only hits on the funnel's pages are joined to the sessions, once per step and by the
+    session, so one long session is never put in order as a whole.
+    """
+    slot = F.floor(F.unix_micros("_first") / (gap_seconds * 1_000_000))
+    session = ["cookie_id", "session_start"]
+    slots = session_pages(clicks, gap_seconds).select(*session, slot.alias("_slot")).distinct()
+    hits = (clicks.withColumns({"_page": page_path(F.col("page_url")), "_first": F.col("timestamp_utc")})
+            .filter(F.col("_page").isin(pages) & (F.col("cookie_id") != "") & F.col("_first").isNotNull())
+            .select("cookie_id", slot.alias("_slot"), "_page", F.col("_first").alias("_time")).distinct()
+            .join(slots, ["cookie_id", "_slot"]))
+    reached = slots.select(*session).distinct().withColumn("_at", F.col("session_start"))
+    for n, page in enumerate(pages):
+        on_page = hits.filter(F.col("_page") == page).select(*session, "_time")
+        in_time = F.min(F.when(F.col("_time") >= F.col("_at"), F.col("_time"))).alias("_at")
+        before = [f"_step{k}" for k in range(n)]
+        reached = (reached.join(on_page, session, "left").groupBy(*session, *before).agg(in_time)
+                   .withColumn(f"_step{n}", F.col("_at").isNotNull()))
+    days = (reached.groupBy(F.to_date("session_start").alias("day"))
+            .agg(F.count("*").alias("day_sessions"), *[F.count_if(f"_step{n}").alias(f"_step{n}") for n in range(len(pages))]))
+    steps = F.array(*[F.struct(F.lit(n + 1).alias("step"), F.lit(page).alias("page"), F.col(f"_step{n}").alias("sessions"))
+                      for n, page in enumerate(pages)])
+    return days.select("day", F.inline(steps), "day_sessions")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import (PLAIN_DECIMAL, int_id_reason, single_json,
@@ -163,6 +163,29 @@ def orphan_items(orders: DataFrame, items: DataFrame) -> DataFrame:
             .distinct())
 
 
+def bought_together(lines: DataFrame, top: int = 5) -> DataFrame:
+    """(product_id, rank, other_product_id, orders_together, product_orders): the best companions of each product.
+
+    An order counts once per product, however many lines hold it; lines without a product do not count.
+    Companions rank by the number of distinct orders that hold both, then by the smaller id.
+
+    Pairs are joined by order and counted in each task before they are shuffled, each pair in one direction only.
+    """
+    held = (lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id")
+            .repartition("order_id").distinct())
+    other = held.select("order_id", F.col("product_id").alias("other_product_id"))
+    pairs = (held.join(other, "order_id").filter(F.col("product_id") < F.col("other_product_id"))
+             .groupBy("product_id", "other_product_id").agg(F.count("*").alias("orders_together")))
+    both = pairs.select("orders_together", F.inline(F.array(
+        F.struct("product_id", "other_product_id"),
+        F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id")))))
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "other_product_id")
+    orders = held.groupBy("product_id").agg(F.count("*").alias("product_orders"))
+    return (both.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+            .join(orders, "product_id")
+            .select("product_id", "rank", "other_product_id", "orders_together", "product_orders"))
+
+
 def daily_sales(lines: DataFrame, country: str = "USA") -> DataFrame:
     """Gold agg_regional_daily: distinct orders and total sales per order date."""
     return (lines.groupBy("order_date")

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators import entities, patterns, relations
+from lakeloom.operators import entities, patterns, ranking, relations
 from lakeloom.operators import graph as g
 from lakeloom.session import job_dir, ship_package
 from lakeloom.sources.storage import write_table, write_text_lines
@@ -134,6 +134,11 @@ def query_rdf_graph(spark, tables):
     return patterns.match_patterns(triples, PLACES_OF_DESIGNERS, ["?designer", "?country"])
 
 
+def rank_graph_entities(spark, tables):
+    """The entities of the merged graph by importance, and how many links lead to each."""
+    return ranking.rank_entities(g.relation_triples(_docs(spark, tables)))
+
+
 def weigh_entity_facts(spark, tables):
     """Every stated property value of every entity with the documents behind it, best supported first."""
     return entities.weigh_facts(_docs(spark, tables))

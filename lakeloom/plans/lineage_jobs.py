@@ -45,6 +45,11 @@ def lineage_cycle_tables(spark, tables):
     return lin.cycle_tables(lin.table_graph(_manifests(spark, tables)))
 
 
+def table_rebuild_order(spark, tables):
+    """The wave in which each warehouse table can be rebuilt, after all tables it is loaded from."""
+    return lin.rebuild_order(lin.table_graph(_manifests(spark, tables)))
+
+
 def lineage_quality_flags(spark, tables):
     """Scripts and steps whose lineage is missing or suspicious."""
     return lin.quality_flags(_manifests(spark, tables))
@@ -115,6 +120,18 @@ SELECT v AS table_name, min(u) AS cycle_group, CAST(count(DISTINCT u) AS INTEGER
 FROM m GROUP BY v
 """
 
+TABLE_REBUILD_ORDER_SQL = f"""
+WITH RECURSIVE e AS ({_EDGES}),
+t AS (SELECT src AS v FROM e UNION SELECT dst FROM e),
+r(a, b) AS (SELECT v, v FROM t UNION SELECT r.a, e.dst FROM r JOIN e ON e.src = r.b),
+g AS (SELECT r.a AS v, min(r.b) AS grp, count(*) AS size FROM r JOIN r back ON back.a = r.b AND back.b = r.a GROUP BY r.a),
+ge AS (SELECT DISTINCT s.grp AS f, d.grp AS t FROM e JOIN g s ON s.v = e.src JOIN g d ON d.v = e.dst WHERE s.grp <> d.grp),
+w(grp, wave) AS (SELECT grp, 1 FROM g UNION SELECT ge.t, w.wave + 1 FROM w JOIN ge ON ge.f = w.grp)
+SELECT g.v AS table_name, max(w.wave) AS wave, g.grp AS group_name, g.size AS group_size
+FROM g JOIN w ON w.grp = g.grp GROUP BY ALL
+"""
+
+
 def column_impact(spark, tables):
     """Every column fed by the raw customers' email address, for example to find personal data."""
     return lin.column_impact(read_table(spark, tables, "lineage_manifests"),

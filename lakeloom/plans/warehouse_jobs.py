@@ -199,6 +199,51 @@ SELECT from_page, to_page, count(*) AS moves FROM m GROUP BY ALL
 """
 
 
+CHECKOUT_PAGES = ["/cart", "/checkout/step-1", "/checkout/step-2", "/checkout/step-3"]
+
+
+def checkout_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions per day that get from the cart through each checkout step, to see where buyers give up."""
+    return sessions.funnel(read_table(spark, tables, "stg_web_clickstream"), CHECKOUT_PAGES)
+
+
+CHECKOUT_FUNNEL_SQL = r"""
+WITH h AS (
+  SELECT cookie_id AS c, timestamp_utc AS ts,
+         lower(rtrim(regexp_replace(regexp_replace(page_url, '^([A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*', ''), '[?#].*', '', 's'), '/')) AS p
+  FROM stg_web_clickstream WHERE cookie_id <> '' AND timestamp_utc IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 1800000000 THEN 0 ELSE 1 END AS opens
+  FROM h WINDOW w AS (PARTITION BY c ORDER BY ts)),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY c ORDER BY ts) AS no FROM f),
+s AS (SELECT c, no, CAST(min(ts) AS DATE) AS day, min(ts) FILTER (p = '/cart') AS t1 FROM n GROUP BY c, no),
+s2 AS (SELECT s.c, s.no, day, t1, min(ts) AS t2 FROM s LEFT JOIN n ON n.c = s.c AND n.no = s.no
+       AND p = '/checkout/step-1' AND ts >= t1 GROUP BY ALL),
+s3 AS (SELECT s.c, s.no, day, t1, t2, min(ts) AS t3 FROM s2 s LEFT JOIN n ON n.c = s.c AND n.no = s.no
+       AND p = '/checkout/step-2' AND ts >= t2 GROUP BY ALL),
+s4 AS (SELECT s.c, s.no, day, t1, t2, t3, min(ts) AS t4 FROM s3 s LEFT JOIN n ON n.c = s.c AND n.no = s.no
+       AND p = '/checkout/step-3' AND ts >= t3 GROUP BY ALL)
+SELECT day, 1 AS step, '/cart' AS page, count(t1) AS sessions, count(*) AS day_sessions FROM s4 GROUP BY day
+UNION ALL SELECT day, 2, '/checkout/step-1', count(t2), count(*) FROM s4 GROUP BY day
+UNION ALL SELECT day, 3, '/checkout/step-2', count(t3), count(*) FROM s4 GROUP BY day
+UNION ALL SELECT day, 4, '/checkout/step-3', count(t4), count(*) FROM s4 GROUP BY day
+"""
+
+
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """The five products most often in one order with each product, for recommendations in the shop."""
+    return wh.bought_together(silver_lines(spark, tables))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH h AS (SELECT DISTINCT order_id, product_id FROM ({ENRICH_ORDERS_SQL}) WHERE product_id IS NOT NULL),
+p AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_together
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, other_product_id) AS rank FROM p)
+SELECT *, (SELECT count(*) FROM h WHERE h.product_id = r.product_id) AS product_orders FROM r WHERE rank <= 5
+"""
+
+
 # -------------------------------------------------------------------- gold
 
 def daily_sales_totals(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ CASES = {
     "trace_downstream": (lj.trace_downstream, lj.TRACE_DOWNSTREAM_SQL),
     "trace_upstream": (lj.trace_upstream, lj.TRACE_UPSTREAM_SQL),
     "lineage_cycle_tables": (lj.lineage_cycle_tables, lj.LINEAGE_CYCLE_TABLES_SQL),
+    "table_rebuild_order": (lj.table_rebuild_order, lj.TABLE_REBUILD_ORDER_SQL),
     "lineage_quality_flags": (lj.lineage_quality_flags, lj.LINEAGE_QUALITY_FLAGS_SQL),
     "source_impact_counts": (lj.source_impact_counts, lj.SOURCE_IMPACT_COUNTS_SQL),
 }

@@ -15,6 +15,8 @@ CASES = {
     "orphan_order_items": (w.orphan_order_items, w.ORPHAN_ORDER_ITEMS_SQL),
     "sessionize_clicks": (w.sessionize_clicks, w.SESSIONIZE_CLICKS_SQL),
     "page_flow": (w.page_flow, w.PAGE_FLOW_SQL),
+    "checkout_funnel": (w.checkout_funnel, w.CHECKOUT_FUNNEL_SQL),
+    "products_bought_together": (w.products_bought_together, w.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "daily_sales_totals": (w.daily_sales_totals, w.DAILY_SALES_TOTALS_SQL),
     "assign_surrogate_keys": (w.assign_surrogate_keys, w.ASSIGN_SURROGATE_KEYS_SQL),
     "max_measure_for_entity": (w.max_measure_for_entity, w.MAX_MEASURE_FOR_ENTITY_SQL),
