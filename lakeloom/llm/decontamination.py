@@ -1,11 +1,14 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Numbers, quantities with units and names become typed placeholders, and the
-rest is lower-cased words.  Windows of these templates are joined by hash.
-Windows that line up between one document and one item must then use their
+rest is lower-cased words.  A capitalised word that starts a sentence may be a
+name or not, so it is read both ways.  Windows of these templates are joined by
+hash.  Windows that line up between one document and one item must then use their
 slots consistently: a value of the item always stands for the same value in
-the document.  Otherwise only windows with the item's own values count.  Items without a telling window are matched by longer windows or
-as a whole.  Everything is built-in expressions: no Python runs on rows.
+the document.  Otherwise only windows with the item's own values count.  Items
+without a telling window are matched by longer windows or as a whole.  A
+document must hold a fair share of an item, so a stock phrase is no leak.
+Everything is built-in expressions: no Python runs on rows.
 """
 
 from __future__ import annotations
@@ -20,10 +23,15 @@ from lakeloom.sources.storage import written
 WINDOW = 8
 # A window must hold at least this many words that are not placeholders.
 LEAST_WORDS = 5
+# Other words that a shorter sentence must hold to be told with other values.
+LEAST_SENTENCE = 3
 # Windows with the item's own values that outweigh contradictory slots; a single one may be a stock phrase.
 LEAST_OWN = 2
 # Length of the windows of items whose shorter ones hold too many placeholders.
 LONG_WINDOW = 16
+# A document must hold this share of the item's windows, or this many of them: about 20 words in a row.
+LEAST_SHARE = 0.3
+ENOUGH_WINDOWS = 12
 # Item windows broadcast at once (about 100 bytes each); more are joined in several passes.
 BROADCAST_WINDOWS = 200_000
 
@@ -32,71 +40,100 @@ UNITS = ("km|cm|mm|m|kg|mg|g|ml|l|h|min|s|ms|hours|hour|minutes|minute|seconds|d
 _DIGITS = r"(?<![\p{L}\p{N}])[0-9]+(?:[.,:/][0-9]+)*"
 NUMBER = rf"{_DIGITS}(?![\p{{L}}\p{{N}}])"
 QUANTITY = rf"{_DIGITS}\x20?(?:{UNITS})(?![\p{{L}}\p{{N}}])"
-# A capitalised word inside a sentence.
-NAME = r"(?<=[\p{Ll}\p{N},;]\x20)\p{Lu}\p{Ll}+(?![\p{L}\p{N}])"
+TITLES = "Dr|Mr|Mrs|Ms|Prof|St"
+_CAPITALISED = rf"(?!(?:{TITLES})\b)\p{{Lu}}\p{{Ll}}+(?![\p{{L}}\p{{N}}])"
+# A capitalised word inside a sentence or after a title.
+NAME = rf"(?<=[\p{{Ll}}\p{{N}},;]\x20|\b(?:{TITLES})\.\x20){_CAPITALISED}"
+# Any other one starts a sentence, a quotation or a line: a name or an ordinary word.
+OPENER = rf"(?<![\p{{L}}\p{{N}}]){_CAPITALISED}"
 # Placeholders: control characters, which never are parts of words.
 MARKS = {"\u0001": NAME, "\u0002": QUANTITY, "\u0003": NUMBER}
+# Stands before a word that may be a name.
+MAYBE = "\u0004"
 SLOT = rf"{QUANTITY}|{NUMBER}|{NAME}"
+TYPED_SLOT = rf"{QUANTITY}|{NUMBER}|{OPENER}"
 
 
 def template(text: Column) -> Column:
-    """Words and placeholders of a text, in order."""
+    """Words and placeholders of a text, in order; words that may be names are marked."""
     for mark, pattern in MARKS.items():
         text = F.regexp_replace(text, pattern, f" {mark} ")
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}\x01-\x03]+"), "")
+    text = F.regexp_replace(text, OPENER, f" {MAYBE}$0")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}\x01-\x04]+"), "")
 
 
 def _is_slot(word: Column) -> Column:
     return word.isin(*MARKS)
 
 
+def _hashes(words: str, starts: Column | str, length: int) -> Column:
+    """Hash of the window of this ``length`` at every start."""
+    return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
+
+
 def _windows(words: str, lengths: list[int]) -> Column:
     """Hash of every window of a template, one length after another; none for texts shorter than a window."""
-    def of(length: int) -> Column:
-        hashes = F.transform(F.sequence(F.lit(0), F.size(words) - length),
-                             lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
-        return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
+    return F.concat(*[F.when(F.size(words) >= n, _hashes(words, F.sequence(F.lit(0), F.size(words) - n), n))
+                      .otherwise(F.array().cast("array<bigint>")) for n in lengths])
 
-    return F.concat(*map(of, lengths))
+
+def _n_windows(words: str, lengths: list[int]) -> Column:
+    return sum((F.greatest(F.size(words) - (n - 1), F.lit(0)) for n in lengths), F.lit(0))
 
 
 def _start(words: str, lengths: list[int], place: str, length: str) -> Column:
     """Where in the template the window of this ``length`` at ``place`` among the hashes starts."""
-    start, earlier = F.col(place), F.lit(0)
-    for n in lengths:
-        start = F.when(F.col(length) == n, F.col(place) - earlier).otherwise(start)
-        earlier = earlier + F.greatest(F.size(words) - (n - 1), F.lit(0))
+    start = F.col(place)
+    for k, n in enumerate(lengths):
+        start = F.when(F.col(length) == n, F.col(place) - _n_windows(words, lengths[:k])).otherwise(start)
     return start
 
 
-def _slots(words: str, values: str, at: str, length: str) -> Column:
+def _starts_around(tokens: str, length: int) -> Column:
+    """Starts of all windows that hold a word that may be a name."""
+    openers = F.array_compact(F.transform(tokens, lambda w, i: F.when(w.startswith(MAYBE), i)))
+    last = F.size(tokens) - length
+    around = F.transform(openers, lambda i: F.sequence(F.greatest(i - (length - 1), F.lit(0)), F.least(i, last)))
+    return F.when(last >= 0, F.array_distinct(F.flatten(around))).otherwise(F.array().cast("array<int>"))
+
+
+def _slots(words: str, values: Column | str, at: str, length: str) -> Column:
     """Values that the placeholders of the window at ``at`` stand for."""
     before = F.size(F.filter(F.slice(words, 1, F.col(at)), _is_slot))
     inside = F.size(F.filter(F.slice(words, F.col(at) + 1, F.col(length)), _is_slot))
-    return F.slice(values, before + 1, inside)
+    return F.transform(F.slice(values, before + 1, inside), F.lower)
 
 
 def _templates(table: DataFrame, key: str) -> DataFrame:
-    """key, words and text of every row."""
+    """key, text, tokens (the template), words and typed (the template with possible names as words and as names)."""
     text = F.coalesce("text", F.lit(""))
-    return table.select(F.col(key).alias("key"), template(text).alias("words"), text.alias("text"))
+    name = F.lit(next(iter(MARKS)))
+    return (table.select(F.col(key).alias("key"), text.alias("text"), template(text).alias("tokens"))
+            .withColumns({"words": F.transform("tokens", lambda w: F.ltrim(w, F.lit(MAYBE))),
+                          "typed": F.transform("tokens", lambda w: F.when(w.startswith(MAYBE), name).otherwise(w))}))
+
+
+def _values(pattern: str) -> Column:
+    return F.regexp_extract_all(F.col("text"), F.lit(pattern), F.lit(0))
 
 
-def _alone(text: str) -> Column:
-    """Pattern that finds these words, in lower case, as a sentence or line of their own."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.concat(F.lit(r"(?:\A|[^\p{L}\p{N}\x20,-])\s*+"), F.array_join(words, r"[^\p{L}\p{N}]+"),
+def _alone(words: str) -> Column:
+    """Pattern that finds this template, in lower case, as a sentence or line of its own."""
+    value = F.lit(rf"[\p{{L}}\p{{N}}]++(?:[.,:/][0-9]++)*+(?:\x20?(?:{UNITS})(?![\p{{L}}\p{{N}}]))?+")
+    parts = F.transform(words, lambda w: F.when(_is_slot(w), value).otherwise(w))
+    return F.concat(F.lit(r"(?:\A|[^\p{L}\p{N}\x20,-])\s*+"), F.array_join(parts, r"[^\p{L}\p{N}]+"),
                     F.lit(r"\x20*+(?:\z|[^\p{L}\p{N}\x20,-])"))
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows that tell an item of the benchmark: hash, length, item_id, item_at, item_slots, verbatim and alone.
+    """The windows that tell an item of the benchmark, in both readings of words that may be names.
 
     These are its windows of ``WINDOW`` words with enough words besides the
     placeholders; without any, such windows of ``LONG_WINDOW``; without these,
-    the whole template or all its long windows.  If they hold few words,
-    ``verbatim`` asks for the item's own values; for the shortest items
-    ``alone`` is a pattern that the document must match as well.
+    the whole template or all its long windows.  If they hold few words, a short
+    template with other values must be a sentence of its own (``alone`` is its
+    pattern), and ``verbatim`` asks for the item's own values.  ``anywhere`` tells whether
+    own values count inside a sentence as well, ``least`` how many windows a document must hold.
     """
     size = F.size("words")
 
@@ -114,14 +151,23 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
     words = n_words(F.col("item_at"), F.col("length"))
     # A long template tells an item also when only half of it is words.
     tells = (words >= LEAST_WORDS) | ((F.col("length") >= WINDOW) & (2 * words >= F.col("length")))
-    return (_templates(benchmark, "item_id").filter(size > 0)
-            .withColumns({"values": F.regexp_extract_all("text", F.lit(SLOT), F.lit(0)),
-                          "short": telling(WINDOW), "long": telling(LONG_WINDOW)})
-            .withColumn("length", length)
-            .select("key", "words", "values", "text", "length", F.explode_outer(starts).alias("item_at"))
-            .select(F.xxhash64(F.slice("words", F.col("item_at") + 1, F.col("length"))).alias("hash"), "length",
-                    F.col("key").alias("item_id"), "item_at", _slots("words", "values", "item_at", "length").alias("item_slots"),
-                    (~tells).alias("verbatim"), F.when(size < LEAST_WORDS, _alone("text")).alias("alone")).distinct())
+    sentence = size < WINDOW
+    least = F.least(F.lit(ENOUGH_WINDOWS), F.ceil(F.size("starts") * LEAST_SHARE)).cast("int")
+    window = F.slice("words", F.col("item_at") + 1, F.col("length"))
+    readings = F.array(F.struct(F.lit(False).alias("named"), "words", _values(SLOT).alias("values")),
+                       F.struct(F.lit(True).alias("named"), F.col("typed").alias("words"), _values(TYPED_SLOT).alias("values")))
+    return (_templates(benchmark, "item_id").filter(F.size("tokens") > 0)
+            .select("key", F.col("words").alias("plain"), F.inline(readings))
+            .withColumns({"short": telling(WINDOW), "long": telling(LONG_WINDOW)})
+            .withColumn("length", length).withColumn("starts", starts).withColumn("least", least)
+            .select("key", "plain", "named", "words", "values", "length", "least", F.explode("starts").alias("item_at"))
+            # Only windows that read differently are kept twice.
+            .filter(~F.col("named") | (window != F.slice("plain", F.col("item_at") + 1, F.col("length"))))
+            .select(F.xxhash64(window).alias("hash"), "length", F.col("key").alias("item_id"), "item_at", "named", "least",
+                    _slots("words", "values", "item_at", "length").alias("item_slots"),
+                    (~tells & ~(sentence & (words >= LEAST_SENTENCE) & (2 * words >= size))).alias("verbatim"),
+                    (size >= LEAST_WORDS).alias("anywhere"), F.when(~tells & sentence, _alone("words")).alias("alone"))
+            .distinct())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -132,7 +178,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     alignment) and reparameterised (whether slots hold other values).  Rows
     with the same doc_id count as one document.  Null and empty texts match
     nothing; items of fewer than ``LEAST_WORDS`` words only count where they
-    are a sentence or line of their own.
+    are a sentence or line of their own.  Fewer windows than ``LEAST_SHARE`` of
+    the item's, as from a stock phrase, are no leak unless there are ``ENOUGH_WINDOWS``.
 
     The item windows are counted before they are broadcast; a benchmark of
     more than ``BROADCAST_WINDOWS`` windows is searched in several passes.
@@ -142,35 +189,46 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passes, lengths = max(1, ceil(sum(sizes.values()) / BROADCAST_WINDOWS)), sorted(sizes) or [WINDOW]
     # Use an outer generator: for an inner one Spark filters on the size of the
     # arrays first, and computes them once more for every window in doing so.
-    windows = (_templates(docs, "doc_id").withColumn("hashes", _windows("words", lengths))
-               .select("key", "words", "text", F.posexplode_outer("hashes").alias("place", "hash")))
+    windows = (_templates(docs, "doc_id")
+               .withColumns({f"around{n}": _starts_around("tokens", n) for n in lengths})
+               .withColumn("hashes", F.concat(_windows("words", lengths), *[_hashes("typed", f"around{n}", n) for n in lengths]))
+               .withColumn("around", F.concat(*[f"around{n}" for n in lengths]))
+               .select("key", "words", "typed", "text", "around", F.posexplode_outer("hashes").alias("place", "hash")))
     found = None
     for n in range(passes):
         part = items.filter(F.pmod("hash", F.lit(passes)) == n)
         hits = windows.join(F.broadcast(part), "hash")
         found = hits if found is None else found.unionByName(hits)
-    values = F.regexp_extract_all("text", F.lit(SLOT), F.lit(0))
-    slots = F.when(F.size("item_slots") > 0, F.arrays_zip(
-        F.col("item_slots").alias("item"), _slots("words", "values", "at", "length").alias("doc")))
+    # The hashes of the second reading follow those of the first.
+    second = F.col("place") - _n_windows("words", lengths)
+    doc_slots = (F.when(F.col("doc_named"), _slots("typed", _values(TYPED_SLOT), "at", "length"))
+                 .otherwise(_slots("words", _values(SLOT), "at", "length")))
+    slots = F.when(F.size("item_slots") > 0, F.arrays_zip(F.col("item_slots").alias("item"), doc_slots.alias("doc")))
     own = F.coalesce(~F.exists("slots", lambda s: ~s["item"].eqNullSafe(s["doc"])), F.lit(True))
     # Conditions on single hits are columns, not filters: Spark would move those into
     # the join, which then copies the text for every window.
-    hits = (found.withColumns({"values": F.when(F.size("item_slots") > 0, values),
-                               "at": _start("words", lengths, "place", "length"),
+    hits = (found.withColumns({"doc_named": second >= 0,
+                               "at": F.when(second >= 0, F.get("around", second)).otherwise(_start("words", lengths, "place", "length")),
                                "fits": F.col("alone").isNull() | F.regexp_like(F.lower("text"), F.col("alone"))})
             .select(F.col("key").alias("doc_id"), "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-                    slots.alias("slots"), "verbatim", "fits").withColumn("own", own))
-    counts = F.col("fits") & (F.col("own") | ~F.col("verbatim"))
-    aligned = (hits.groupBy("doc_id", "item_id", "shift")
-               .agg(F.size(F.collect_set(F.when(counts, F.col("item_at")))).alias("n_windows"),
-                    F.size(F.collect_set(F.when(counts & F.col("own"), F.col("item_at")))).alias("n_own"),
+                    F.struct("doc_named", "named").alias("reading"), "least", slots.alias("slots"), "verbatim", "anywhere", "fits")
+            .withColumn("own", own))
+    counts = F.when(F.col("own"), F.col("anywhere") | F.col("fits")).otherwise(~F.col("verbatim") & F.col("fits"))
+    aligned = (hits.groupBy("doc_id", "item_id", "shift", "reading")
+               .agg(F.min("least").alias("least"), F.collect_set(F.when(counts, F.col("item_at"))).alias("all"),
+                    F.collect_set(F.when(counts & F.col("own"), F.col("item_at"))).alias("own"),
                     F.array_distinct(F.flatten(F.collect_set(F.when(counts, F.col("slots"))))).alias("slots")))
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))
     changed = F.exists("slots", lambda s: ~s["item"].eqNullSafe(s["doc"]))
-    n_windows = F.when(consistent, F.col("n_windows")).when(F.col("n_own") >= LEAST_OWN, F.col("n_own")).otherwise(0)
-    return (aligned.select("doc_id", "item_id", n_windows.alias("n_windows"), changed.alias("changed"))
-            .filter("n_windows > 0").groupBy("doc_id", "item_id")
-            .agg(F.max("n_windows").cast("bigint").alias("n_windows"), F.min("changed").alias("reparameterised")))
+    places = F.when(consistent, F.col("all")).when(F.size("own") >= LEAST_OWN, F.col("own"))
+    union = lambda column: F.array_distinct(F.flatten(F.collect_set(column)))
+    return (aligned.select("doc_id", "item_id", "shift", "least", places.alias("places"), changed.alias("changed"))
+            .filter(F.size("places") > 0).groupBy("doc_id", "item_id", "shift")
+            .agg(F.min("least").alias("least"), union("places").alias("places"), F.max("changed").alias("changed"))
+            .groupBy("doc_id", "item_id")
+            .agg(F.max(F.size("places")).cast("bigint").alias("n_windows"), F.min("changed").alias("reparameterised"),
+                 F.size(union("places")).alias("held"), F.min("least").alias("least"))
+            .filter("held >= least").select("doc_id", "item_id", "n_windows", "reparameterised"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

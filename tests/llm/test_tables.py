@@ -115,6 +115,27 @@ def test_leaks_of_short_and_dense_items(spark):
     assert found == {(1, 1): False, (2, 1): True, (3, 2): False, (4, 2): True, (6, 3): False, (7, 4): False}
 
 
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    apples, cars = "Anna has 5 apples and eats 2.", "Dr. Lee sold 4 cars."
+    long = "Peter walked to the market with his sister. Maria bought bread there and gave half of it to a poor man."
+    docs = [(1, "Marcus has 9 apples and eats 3."), (2, "First line.\nDr. Kim sold 6 cars. Next."), (3, f"So. {apples} {cars}"),
+            (4, long.replace("Peter", "John").replace("Maria", "Clara")), (5, "The man who sold 6 cars has apples and eats 3."),
+            (6, "Today she has 9 apples and eats 3 of them every day")]
+    bench = spark.createDataFrame([(1, apples), (2, cars), (3, long)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id): r.reparameterised for r in found} == {
+        (1, 1): True, (2, 2): True, (3, 1): False, (3, 2): False, (4, 3): True}
+
+
+def test_a_stock_phrase_is_no_leak(spark):
+    phrase = "which of the following is the most likely cause of"
+    item = f"A farmer sees that all leaves of his young apple trees turn yellow in June, {phrase} this change in colour?"
+    docs = [(1, f"We asked {phrase} rain."), (2, f"{phrase} rain? " * 40), (3, f"Quiz: {item}"), (4, item[:90] + " and so on")]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {3, 4}
+
+
 def test_leaks_with_contradictory_slots(spark):
     item = ("The old bridge over the river was built in 1999 and the new town hall next to it was also finished in "
             "1999 by the same group of workers who came from the north, so how old are both of them now?")
