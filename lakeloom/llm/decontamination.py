@@ -43,9 +43,9 @@ QUANTITY = rf"{_DIGITS}\x20?(?:{UNITS})(?![\p{{L}}\p{{N}}])"
 TITLES = "Dr|Mr|Mrs|Ms|Prof|St"
 _CAPITALISED = rf"(?!(?:{TITLES})\b)\p{{Lu}}\p{{Ll}}+(?![\p{{L}}\p{{N}}])"
 # A capitalised word inside a sentence or after a title.
-NAME = rf"(?<=[\p{{Ll}}\p{{N}},;]\x20|\b(?:{TITLES})\.\x20){_CAPITALISED}"
+NAME = rf"(?=\p{{Lu}})(?<=[\p{{Ll}}\p{{N}},;]\x20|\b(?:{TITLES})\.\x20){_CAPITALISED}"
 # Any other one starts a sentence, a quotation or a line: a name or an ordinary word.
-OPENER = rf"(?<![\p{{L}}\p{{N}}]){_CAPITALISED}"
+OPENER = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}]){_CAPITALISED}"
 # Placeholders: control characters, which never are parts of words.
 MARKS = {"\u0001": NAME, "\u0002": QUANTITY, "\u0003": NUMBER}
 # Stands before a word that may be a name.
