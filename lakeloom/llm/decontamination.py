@@ -37,7 +37,7 @@ BROADCAST_WINDOWS = 200_000
 
 UNITS = ("km|cm|mm|m|kg|mg|g|ml|l|h|min|s|ms|hours|hour|minutes|minute|seconds|days|day|weeks|years|miles|mile|"
          "feet|inches|pounds|dollars|euros|cents|percent|degrees|%")
-_DIGITS = r"(?<![\p{L}\p{N}])[0-9]+(?:[.,:/][0-9]+)*"
+_DIGITS = r"(?=[0-9])(?<![\p{L}\p{N}])[0-9]+(?:[.,:/][0-9]+)*"
 NUMBER = rf"{_DIGITS}(?![\p{{L}}\p{{N}}])"
 QUANTITY = rf"{_DIGITS}\x20?(?:{UNITS})(?![\p{{L}}\p{{N}}])"
 TITLES = "Dr|Mr|Mrs|Ms|Prof|St"
