@@ -8,11 +8,15 @@ slots consistently: a value of the item always stands for the same value in
 the document.  Otherwise only windows with the item's own values count.  Items
 without a telling window are matched by longer windows or as a whole.  A
 document must hold a fair share of an item, so a stock phrase is no leak.
+Documents without any window of an item are left out first.  The others are cut
+into parts, because every hit copies the row it is found in: a long document
+full of hits then takes memory in proportion to its length, not to its square.
 Everything is built-in expressions: no Python runs on rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +38,8 @@ LEAST_SHARE = 0.3
 ENOUGH_WINDOWS = 12
 # Item windows broadcast at once (about 100 bytes each); more are joined in several passes.
 BROADCAST_WINDOWS = 200_000
+# Words of a document that are searched, and copied for every hit, as one row.
+PART = 256
 
 UNITS = ("km|cm|mm|m|kg|mg|g|ml|l|h|min|s|ms|hours|hour|minutes|minute|seconds|days|day|weeks|years|miles|mile|"
          "feet|inches|pounds|dollars|euros|cents|percent|degrees|%")
@@ -66,27 +72,16 @@ def _is_slot(word: Column) -> Column:
     return word.isin(*MARKS)
 
 
-def _hashes(words: str, starts: Column | str, length: int) -> Column:
-    """Hash of the window of this ``length`` at every start."""
-    return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
+def _windows(words: str, starts: Column, length: int, named: bool) -> Column:
+    """Hash and start of the windows of this ``length``, and whether possible names are read as names."""
+    return F.transform(starts, lambda i: F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(length)]).alias("hash"),
+                                                  i.alias("at"), F.lit(named).alias("doc_named")))
 
 
-def _windows(words: str, lengths: list[int]) -> Column:
-    """Hash of every window of a template, one length after another; none for texts shorter than a window."""
-    return F.concat(*[F.when(F.size(words) >= n, _hashes(words, F.sequence(F.lit(0), F.size(words) - n), n))
-                      .otherwise(F.array().cast("array<bigint>")) for n in lengths])
-
-
-def _n_windows(words: str, lengths: list[int]) -> Column:
-    return sum((F.greatest(F.size(words) - (n - 1), F.lit(0)) for n in lengths), F.lit(0))
-
-
-def _start(words: str, lengths: list[int], place: str, length: str) -> Column:
-    """Where in the template the window of this ``length`` at ``place`` among the hashes starts."""
-    start = F.col(place)
-    for k, n in enumerate(lengths):
-        start = F.when(F.col(length) == n, F.col(place) - _n_windows(words, lengths[:k])).otherwise(start)
-    return start
+def _starts(tokens: str, length: int) -> Column:
+    """Starts of all windows; none in texts shorter than a window."""
+    last = F.size(tokens) - length
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
 def _starts_around(tokens: str, length: int) -> Column:
@@ -97,24 +92,39 @@ def _starts_around(tokens: str, length: int) -> Column:
     return F.when(last >= 0, F.array_distinct(F.flatten(around))).otherwise(F.array().cast("array<int>"))
 
 
-def _slots(words: str, values: Column | str, at: str, length: str) -> Column:
+def _values(words: str, pattern: str) -> Column:
+    """For every word of a template, the value in lower case that it stands for; null unless it is a placeholder."""
+    kinds = F.array_join(F.transform(words, lambda w: F.when(_is_slot(w), "s").otherwise("w")), "")
+    found = F.transform(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.lower)
+    # Words up to the next placeholder, and its value.
+    runs = F.arrays_zip(F.split(kinds, "s").alias("before"), found.alias("value"))
+    none = F.lit(None).cast("string")
+    return F.slice(F.flatten(F.transform(runs, lambda r: F.concat(
+        F.array_repeat(none, F.coalesce(F.length(r["before"]), F.lit(0))), F.array(r["value"])))), 1, F.size(words))
+
+
+def _slots(values: Column | str, at: str, length: str) -> Column:
     """Values that the placeholders of the window at ``at`` stand for."""
-    before = F.size(F.filter(F.slice(words, 1, F.col(at)), _is_slot))
-    inside = F.size(F.filter(F.slice(words, F.col(at) + 1, F.col(length)), _is_slot))
-    return F.transform(F.slice(values, before + 1, inside), F.lower)
+    return F.array_compact(F.slice(values, F.col(at) + 1, F.col(length)))
 
 
-def _templates(table: DataFrame, key: str) -> DataFrame:
-    """key, text, tokens (the template), words and typed (the template with possible names as words and as names)."""
-    text = F.coalesce("text", F.lit(""))
+def _readings(templates: DataFrame) -> DataFrame:
+    """Adds words and typed: the template ``tokens`` with possible names as words and as names."""
     name = F.lit(next(iter(MARKS)))
-    return (table.select(F.col(key).alias("key"), text.alias("text"), template(text).alias("tokens"))
-            .withColumns({"words": F.transform("tokens", lambda w: F.ltrim(w, F.lit(MAYBE))),
-                          "typed": F.transform("tokens", lambda w: F.when(w.startswith(MAYBE), name).otherwise(w))}))
+    return templates.withColumns({"words": F.transform("tokens", lambda w: F.ltrim(w, F.lit(MAYBE))),
+                                  "typed": F.transform("tokens", lambda w: F.when(w.startswith(MAYBE), name).otherwise(w))})
 
 
-def _values(pattern: str) -> Column:
-    return F.regexp_extract_all(F.col("text"), F.lit(pattern), F.lit(0))
+def _hits(templates: DataFrame, columns: list[str], lengths: list[int], items: DataFrame, passes: int) -> DataFrame:
+    """``columns`` of the templates, and at and doc_named, with the row of ``items`` of every window that they share."""
+    arrays = [_windows("words", _starts("tokens", n), n, False) for n in lengths]
+    arrays += [_windows("typed", F.col(f"around{n}"), n, True) for n in lengths]
+    # Use an outer generator: for an inner one Spark filters on the size of the
+    # arrays first, and computes them once more for every window in doing so.
+    windows = (_readings(templates).withColumns({f"around{n}": _starts_around("tokens", n) for n in lengths})
+               .withColumn("windows", F.concat(*arrays)).select(*columns, F.inline_outer("windows")))
+    parts = [windows.join(F.broadcast(items.filter(F.pmod("hash", F.lit(passes)) == n)), "hash") for n in range(passes)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _alone(words: str) -> Column:
@@ -154,9 +164,12 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
     sentence = size < WINDOW
     least = F.least(F.lit(ENOUGH_WINDOWS), F.ceil(F.size("starts") * LEAST_SHARE)).cast("int")
     window = F.slice("words", F.col("item_at") + 1, F.col("length"))
-    readings = F.array(F.struct(F.lit(False).alias("named"), "words", _values(SLOT).alias("values")),
-                       F.struct(F.lit(True).alias("named"), F.col("typed").alias("words"), _values(TYPED_SLOT).alias("values")))
-    return (_templates(benchmark, "item_id").filter(F.size("tokens") > 0)
+    readings = F.array(F.struct(F.lit(False).alias("named"), "words", _values("words", SLOT).alias("values")),
+                       F.struct(F.lit(True).alias("named"), F.col("typed").alias("words"),
+                                _values("typed", TYPED_SLOT).alias("values")))
+    text = F.coalesce("text", F.lit(""))
+    return (_readings(benchmark.select(F.col("item_id").alias("key"), text.alias("text"), template(text).alias("tokens")))
+            .filter(F.size("tokens") > 0)
             .select("key", F.col("words").alias("plain"), F.inline(readings))
             .withColumns({"short": telling(WINDOW), "long": telling(LONG_WINDOW)})
             .withColumn("length", length).withColumn("starts", starts).withColumn("least", least)
@@ -164,7 +177,7 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
             # Only windows that read differently are kept twice.
             .filter(~F.col("named") | (window != F.slice("plain", F.col("item_at") + 1, F.col("length"))))
             .select(F.xxhash64(window).alias("hash"), "length", F.col("key").alias("item_id"), "item_at", "named", "least",
-                    _slots("words", "values", "item_at", "length").alias("item_slots"),
+                    _slots("values", "item_at", "length").alias("item_slots"),
                     (~tells & ~(sentence & (words >= LEAST_SENTENCE) & (2 * words >= size))).alias("verbatim"),
                     (size >= LEAST_WORDS).alias("anywhere"), F.when(~tells & sentence, _alone("words")).alias("alone"))
             .distinct())
@@ -187,31 +200,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = written(item_windows(benchmark), "item_windows")
     sizes = {r["length"]: r["count"] for r in items.groupBy("length").count().collect()}
     passes, lengths = max(1, ceil(sum(sizes.values()) / BROADCAST_WINDOWS)), sorted(sizes) or [WINDOW]
-    # Use an outer generator: for an inner one Spark filters on the size of the
-    # arrays first, and computes them once more for every window in doing so.
-    windows = (_templates(docs, "doc_id")
-               .withColumns({f"around{n}": _starts_around("tokens", n) for n in lengths})
-               .withColumn("hashes", F.concat(_windows("words", lengths), *[_hashes("typed", f"around{n}", n) for n in lengths]))
-               .withColumn("around", F.concat(*[f"around{n}" for n in lengths]))
-               .select("key", "words", "typed", "text", "around", F.posexplode_outer("hashes").alias("place", "hash")))
-    found = None
-    for n in range(passes):
-        part = items.filter(F.pmod("hash", F.lit(passes)) == n)
-        hits = windows.join(F.broadcast(part), "hash")
-        found = hits if found is None else found.unionByName(hits)
-    # The hashes of the second reading follow those of the first.
-    second = F.col("place") - _n_windows("words", lengths)
-    doc_slots = (F.when(F.col("doc_named"), _slots("typed", _values(TYPED_SLOT), "at", "length"))
-                 .otherwise(_slots("words", _values(SLOT), "at", "length")))
+    texts = docs.select(F.col("doc_id").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("key", "text"))
+    shared = (_hits(texts.select("row", template(F.col("text")).alias("tokens")), ["row"], lengths,
+                    items.select("hash", "alone").distinct(), passes)
+              .groupBy("row").agg(F.collect_set("alone").alias("alone")))
+    # Of the short items, ``fitting`` are those that are a sentence of the text.
+    suspects = written(texts.join(shared, "row").select(
+        "key", "text", F.filter("alone", lambda p: F.regexp_like(F.lower("text"), p)).alias("fitting")), "suspects")
+    # Zipped, so that each array is computed once for all parts.
+    told = F.arrays_zip("tokens", "plain_values", "typed_values")
+    cuts = F.transform(F.sequence(F.lit(0), F.size("told"), F.lit(PART)),
+                       lambda i: F.slice("told", i + 1, PART + max(lengths) - 1))
+    parts = (_readings(suspects.withColumn("tokens", template(F.col("text"))))
+             .withColumns({"plain_values": _values("words", SLOT), "typed_values": _values("typed", TYPED_SLOT)})
+             .withColumn("told", told).select("key", "fitting", F.posexplode_outer(cuts).alias("part", "told"))
+             .select("key", "fitting", "part", *[F.col("told")[c].alias(c) for c in ("tokens", "plain_values", "typed_values")]))
+    found = _hits(parts, ["key", "fitting", "part", "plain_values", "typed_values"], lengths, items, passes)
+    doc_slots = _slots(F.when(F.col("doc_named"), F.col("typed_values")).otherwise(F.col("plain_values")), "at", "length")
     slots = F.when(F.size("item_slots") > 0, F.arrays_zip(F.col("item_slots").alias("item"), doc_slots.alias("doc")))
     own = F.coalesce(~F.exists("slots", lambda s: ~s["item"].eqNullSafe(s["doc"])), F.lit(True))
-    # Conditions on single hits are columns, not filters: Spark would move those into
-    # the join, which then copies the text for every window.
-    hits = (found.withColumns({"doc_named": second >= 0,
-                               "at": F.when(second >= 0, F.get("around", second)).otherwise(_start("words", lengths, "place", "length")),
-                               "fits": F.col("alone").isNull() | F.regexp_like(F.lower("text"), F.col("alone"))})
-            .select(F.col("key").alias("doc_id"), "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-                    F.struct("doc_named", "named").alias("reading"), "least", slots.alias("slots"), "verbatim", "anywhere", "fits")
+    # Conditions on single hits are columns, not filters: Spark would move those into the join.
+    hits = (found.select(F.col("key").alias("doc_id"), "item_id", "item_at",
+                         (F.col("part") * PART + F.col("at") - F.col("item_at")).alias("shift"),
+                         F.struct("doc_named", "named").alias("reading"), "least", slots.alias("slots"), "verbatim", "anywhere",
+                         (F.col("alone").isNull() | F.array_contains("fitting", F.col("alone"))).alias("fits"))
             .withColumn("own", own))
     counts = F.when(F.col("own"), F.col("anywhere") | F.col("fits")).otherwise(~F.col("verbatim") & F.col("fits"))
     aligned = (hits.groupBy("doc_id", "item_id", "shift", "reading")

@@ -145,6 +145,14 @@ def test_leaks_with_contradictory_slots(spark):
     assert {r.doc_id for r in found} == {1, 2} and all(r.reparameterised and r.n_windows > 1 for r in found)
 
 
+def test_leaks_in_a_long_text_full_of_them(spark):
+    item = "A train leaves Berlin at 14:30 and travels 120 km towards Munich at 80 km per hour, how long is the trip?"
+    quiz = " ".join(item.replace("120", str(n)) for n in range(200, 8_200))
+    found = decontamination.find_leaks(spark.createDataFrame([(1, quiz), (2, quiz[60:140])], "doc_id long, text string"),
+                                       spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.reparameterised) for r in found] == [(1, 1, True)]
+
+
 def test_one_of_each_with_shared_and_missing_ids(spark):
     a, b, c = ("the cat sat on the mat today", "seven ships sailed far beyond northern ice", "no bread was left at noon")
     docs = spark.createDataFrame([(1, a), (1, b), (1, b), (None, a), (None, c), (None, c), (2, a)], "doc_id long, text string")
