@@ -72,10 +72,9 @@ def _is_slot(word: Column) -> Column:
     return word.isin(*MARKS)
 
 
-def _windows(words: str, starts: Column, length: int, named: bool) -> Column:
-    """Hash and start of the windows of this ``length``, and whether possible names are read as names."""
-    return F.transform(starts, lambda i: F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(length)]).alias("hash"),
-                                                  i.alias("at"), F.lit(named).alias("doc_named")))
+def _hashes(words: str, starts: Column | str, length: int) -> Column:
+    """Hash of the window of this ``length`` at every start."""
+    return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
 
 
 def _starts(tokens: str, length: int) -> Column:
@@ -116,15 +115,25 @@ def _readings(templates: DataFrame) -> DataFrame:
 
 
 def _hits(templates: DataFrame, columns: list[str], lengths: list[int], items: DataFrame, passes: int) -> DataFrame:
-    """``columns`` of the templates, and at and doc_named, with the row of ``items`` of every window that they share."""
-    arrays = [_windows("words", _starts("tokens", n), n, False) for n in lengths]
-    arrays += [_windows("typed", F.col(f"around{n}"), n, True) for n in lengths]
+    """``columns`` of the templates and the row of ``items`` of every window that they share.
+
+    Adds at, where the window starts, and doc_named, whether possible names are read as names in it.
+    """
+    around = {f"around{n}": _starts_around("tokens", n) for n in lengths}
+    hashes = F.concat(*[_hashes("words", _starts("tokens", n), n) for n in lengths],
+                      *[_hashes("typed", f"around{n}", n) for n in lengths])
     # Use an outer generator: for an inner one Spark filters on the size of the
     # arrays first, and computes them once more for every window in doing so.
-    windows = (_readings(templates).withColumns({f"around{n}": _starts_around("tokens", n) for n in lengths})
-               .withColumn("windows", F.concat(*arrays)).select(*columns, F.inline_outer("windows")))
+    windows = (_readings(templates).withColumns(around)
+               .withColumns({"hashes": hashes, "starts": F.concat(*[_starts("tokens", n) for n in lengths]),
+                             "around": F.concat(*around)})
+               .select(*columns, "starts", "around", F.posexplode_outer("hashes").alias("place", "hash")))
     parts = [windows.join(F.broadcast(items.filter(F.pmod("hash", F.lit(passes)) == n)), "hash") for n in range(passes)]
-    return reduce(DataFrame.unionByName, parts)
+    # The hashes of the second reading follow those of the first.
+    second = F.col("place") - F.size("starts")
+    return (reduce(DataFrame.unionByName, parts)
+            .withColumns({"at": F.when(second >= 0, F.get("around", second)).otherwise(F.get("starts", F.col("place"))),
+                          "doc_named": second >= 0}))
 
 
 def _alone(words: str) -> Column:
