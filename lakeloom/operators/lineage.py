@@ -9,6 +9,7 @@ is checkpointed so the plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import strip_unicode
 from lakeloom.operators.iterate import checkpointed
+from lakeloom.operators.keys import assign_surrogate_keys
 
 # Transformations that copy a column unchanged.
 DIRECT_TRANSFORMATIONS = ["Direct Map", "Direct Load"]
+# Bigint columns that mark which seeds reach a table, 64 in each.
+MARKS = [f"marks{k}" for k in range(8)]
 
 
 def steps(manifests: DataFrame) -> DataFrame:
@@ -109,6 +113,46 @@ def reachable(edges: DataFrame, seeds: DataFrame, direction: str = "downstream")
         frontier = nxt
 
 
+def reach_counts(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(seed, tables, depth): how many other tables each seed feeds and the longest shortest path to them.
+
+    ``seeds`` holds each seed once.  Pairs of seed and table are bits, as they may be
+    many times more than the edges: a row is a table and a block of 512 seeds.
+    """
+    edges = checkpointed(edges.select("src", "dst").distinct())
+    numbered = checkpointed(assign_surrogate_keys(seeds.select("seed"), "seed", start_after=-1, sk="n"))
+    width = 64 * len(MARKS)
+    mark = F.expr("shiftleft(1L, cast(n % 64 as int))")
+    start = numbered.select(F.col("seed").alias("node"), F.expr(f"n div {width}").alias("block"), F.lit(0).alias("depth"), *[
+        F.when(F.expr(f"n % {width} div 64") == k, mark).otherwise(F.lit(0).cast("bigint")).alias(m)
+        for k, m in enumerate(MARKS)])
+    rounds = [checkpointed(start)]
+    none = F.lit(0).cast("bigint")
+    for depth in count(1):
+        # Not broadcast: the edges grow with the manifests.
+        passed = (rounds[-1].join(edges.hint("merge"), F.col("node") == F.col("src"))
+                  .select(F.col("dst").alias("node"), "block", *MARKS, F.lit(True).alias("new")))
+        known = reduce(DataFrame.unionByName, rounds).select("node", "block", *MARKS, F.lit(False).alias("new"))
+        both = passed.unionByName(known).groupBy("node", "block").agg(
+            *[F.bit_or(F.when(F.col("new"), F.col(m)).otherwise(none)).alias(m) for m in MARKS],
+            *[F.bit_or(F.when(F.col("new"), none).otherwise(F.col(m))).alias(f"old_{m}") for m in MARKS])
+        fresh = both.select("node", "block", F.lit(depth).alias("depth"), *[
+            F.col(m).bitwiseAND(F.bitwise_not(f"old_{m}")).alias(m) for m in MARKS])
+        fresh = checkpointed(fresh.filter(reduce(Column.__or__, [F.col(m) != 0 for m in MARKS])))
+        if fresh.isEmpty():
+            break
+        rounds.append(fresh)
+    # Count the marks of every seed, for 64 seeds at a time.
+    bits = [F.sum(F.shiftrightunsigned("marks", i).bitwiseAND(F.lit(1))) for i in range(64)]
+    counts = (reduce(DataFrame.unionByName, rounds).filter("depth > 0")
+              .select("block", "depth", F.posexplode(F.array(*MARKS)).alias("word", "marks"))
+              .groupBy("block", "depth", "word").agg(F.array(*bits).alias("tables"))
+              .select("block", "depth", "word", F.posexplode("tables").alias("bit", "tables")).filter("tables > 0")
+              .groupBy((F.col("block") * width + F.col("word") * 64 + F.col("bit")).alias("n"))
+              .agg(F.sum("tables").alias("tables"), F.max("depth").alias("depth")))
+    return numbered.join(counts, "n").select("seed", "tables", "depth")
+
+
 def trace(edges: DataFrame, seed: str, direction: str) -> DataFrame:
     """Tables fed by (downstream) or feeding (upstream) one seed table, with the shortest depth."""
     spark = edges.sparkSession
@@ -251,13 +295,11 @@ def source_impact(manifests: DataFrame) -> DataFrame:
     copy_sources = (steps(manifests).filter(F.col("operation") == "COPY")
                     .select(F.explode(_pieces(F.col("source_name"))).alias("seed"))
                     .filter(F.col("seed") != "").distinct())
-    reach = reachable(table_graph(manifests), copy_sources, "downstream")
-    agg = reach.groupBy("seed").agg(F.count(F.lit(1)).alias("downstream_tables"),
-                                    F.max("depth").alias("max_depth"))
-    return (copy_sources.join(agg, "seed", "left")
+    reach = reach_counts(table_graph(manifests), copy_sources)
+    return (copy_sources.join(reach, "seed", "left")
             .select(F.col("seed").alias("source_name"),
-                    F.coalesce("downstream_tables", F.lit(0)).cast("long").alias("downstream_tables"),
-                    F.col("max_depth").cast("int").alias("max_depth")))
+                    F.coalesce("tables", F.lit(0)).cast("long").alias("downstream_tables"),
+                    F.col("depth").cast("int").alias("max_depth")))
 
 
 def _column_edges(manifests: DataFrame) -> DataFrame:

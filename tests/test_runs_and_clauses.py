@@ -112,3 +112,27 @@ def test_column_impact_walks_wildcards_and_cycles(spark):
         step(3, "t2", "raw.a", ("mail", "email"), ("N/A", "day"))])], schema)
     got = {tuple(r) for r in lineage.column_impact(manifest, "raw.a", "email").collect()}
     assert got == {("t1", "mail", 1), ("t2", "mail", 2)}
+
+
+def _manifest(spark, steps):
+    """One manifest with a COPY step per (source, target, source column, target column)."""
+    rows = [(n, "COPY", source, "", target, "", "", [(column, to, "Direct Map")]) for n, (source, target, column, to) in enumerate(steps)]
+    step = ("step_id int, operation string, source_name string, source_type string, target_name string, target_type string, "
+            "logic string, attributes array<struct<source_attribute:string,target_attribute:string,transformation:string>>")
+    return spark.createDataFrame([("a.sql", rows)], f"script_name string, lineage array<struct<{step}>>")
+
+
+def test_source_impact_stores_fewer_rows_than_pairs(spark, monkeypatch):
+    steps = [(f"raw{n}", "hub", "id", "id") for n in range(600)] + [("hub", f"mart{n}", "id", "id") for n in range(200)]
+    steps += [("mart7", "hub", "id", "id"), ("mart7", "last", "id", "id")]
+    stored, keep = [], lineage.checkpointed
+
+    def counted(df):
+        df = keep(df)
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(lineage, "checkpointed", counted)
+    got = {r.source_name: (r.downstream_tables, r.max_depth) for r in lineage.source_impact(_manifest(spark, steps)).collect()}
+    assert got == {f"raw{n}": (202, 3) for n in range(600)} | {"hub": (201, 2), "mart7": (201, 2)}
+    assert sum(stored) < 10_000  # of 120,000 pairs
