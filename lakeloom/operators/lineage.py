@@ -337,10 +337,11 @@ def column_impact(manifests: DataFrame, table: str, column: str) -> DataFrame:
     rounds = [visited]
     for depth in count(1):
         keeps = F.when(F.col("target_column") == "*", F.col("column_name")).otherwise(F.col("target_column"))
-        step = (rounds[-1].join(edges, F.col("table_name") == F.col("source_table"))
+        # Neither join is broadcast: edges and columns found grow with the manifests.
+        step = (rounds[-1].join(edges.hint("merge"), F.col("table_name") == F.col("source_table"))
                 .filter((F.col("source_column") == "*") | (F.col("source_column") == F.col("column_name")))
                 .select(F.col("target_table").alias("table_name"), keeps.alias("column_name")).distinct())
-        fresh = checkpointed(step.join(visited, ["table_name", "column_name"], "left_anti")
+        fresh = checkpointed(step.join(visited.hint("merge"), ["table_name", "column_name"], "left_anti")
                              .withColumn("depth", F.lit(depth)))
         if fresh.isEmpty():
             return visited.filter("depth > 0")

@@ -136,3 +136,17 @@ def test_source_impact_stores_fewer_rows_than_pairs(spark, monkeypatch):
     got = {r.source_name: (r.downstream_tables, r.max_depth) for r in lineage.source_impact(_manifest(spark, steps)).collect()}
     assert got == {f"raw{n}": (202, 3) for n in range(600)} | {"hub": (201, 2), "mart7": (201, 2)}
     assert sum(stored) < 10_000  # of 120,000 pairs
+
+
+def test_column_impact_broadcasts_no_columns(spark, monkeypatch):
+    plans, keep = [], lineage.checkpointed
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(lineage, "checkpointed", noted)
+    steps = [("raw.a", "b", "email", "mail"), ("b", "c", "mail", "post")]
+    got = lineage.column_impact(_manifest(spark, steps), "raw.a", "email").collect()
+    assert {tuple(r) for r in got} == {("b", "mail", 1), ("c", "post", 2)}
+    assert "SortMergeJoin" in plans[-1] and not any("Broadcast" in p for p in plans)
