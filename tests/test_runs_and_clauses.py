@@ -142,8 +142,9 @@ def test_column_impact_broadcasts_no_columns(spark, monkeypatch):
     plans, keep = [], lineage.checkpointed
 
     def noted(df):
-        plans.append(df._jdf.queryExecution().executedPlan().toString())
-        return keep(df)
+        stored = keep(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())  # as it ran
+        return stored
 
     monkeypatch.setattr(lineage, "checkpointed", noted)
     steps = [("raw.a", "b", "email", "mail"), ("b", "c", "mail", "post")]
