@@ -41,8 +41,8 @@ def rank_entities(triples: DataFrame, damping: float = 0.85, error: float = 0.00
         state = checkpointed(state)
         if state.filter(F.col("held") > error).isEmpty():
             break
-    total = state.agg(F.sum("score").alias("total"))
+    total = state.agg(F.sum("score")).first()[0]
     links_in = links.groupBy(F.col("object").alias("entity")).agg(F.count("*").alias("links_in"))
-    return (state.join(links_in, "entity", "left").join(F.broadcast(total))
-            .select("entity", (F.col("score") / F.col("total")).alias("score"),
+    return (state.join(links_in, "entity", "left")
+            .select("entity", (F.col("score") / F.lit(total)).alias("score"),
                     F.coalesce("links_in", F.lit(0).cast("bigint")).alias("links_in")))
