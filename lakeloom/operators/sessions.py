@@ -34,8 +34,10 @@ def session_pages(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
     gap of exactly ``gap_seconds`` continues it and equal times stay together.
     """
     gap = gap_seconds * 1_000_000
+    # Never null, so that the join below adds no filter to one of its sides and both share one shuffle.
+    slot = F.coalesce(F.floor(F.unix_micros("timestamp_utc") / gap), F.lit(0))
     pages = (clicks.filter((F.col("cookie_id") != "") & F.col("timestamp_utc").isNotNull())
-             .groupBy("cookie_id", F.floor(F.unix_micros("timestamp_utc") / gap).alias("_slot"), "page_url")
+             .groupBy("cookie_id", slot.alias("_slot"), "page_url")
              .agg(F.min("timestamp_utc").alias("_first"), F.max("timestamp_utc").alias("_last")))
     in_time = Window.partitionBy("cookie_id").orderBy("_slot")
     slots = pages.groupBy("cookie_id", "_slot").agg(F.min("_first").alias("_from"), F.max("_last").alias("_to"))
@@ -60,7 +62,11 @@ def sessionize(clicks: DataFrame, run_time, gap_seconds: int = DEFAULT_GAP_SECON
                 .agg(F.max("_last").alias("session_end_utc"),
                      F.countDistinct("page_url").alias("total_pages_viewed"))
                 .withColumn("_day", F.to_date("session_start")))
-    numbered = _number_within(sessions, "cookie_id", "session_start", "_day", "_no")
+    return session_rows(_number_within(sessions, "cookie_id", "session_start", "_day", "_no"), run_time)
+
+
+def session_rows(numbered: DataFrame, run_time, *others: str) -> DataFrame:
+    """Rows of user_sessions from sessions with their number ``_no``; ``others`` are columns to keep beside them."""
     return numbered.select(
         F.concat(F.col("cookie_id"), F.lit("-"), F.col("_no").cast("string")).alias("unique_session_id"),
         "cookie_id",
@@ -69,7 +75,31 @@ def sessionize(clicks: DataFrame, run_time, gap_seconds: int = DEFAULT_GAP_SECON
         F.col("total_pages_viewed").cast("long").alias("total_pages_viewed"),
         (F.unix_seconds("session_end_utc") - F.unix_seconds("session_start")).cast("long")
         .alias("session_duration_sec"),
-        F.lit(run_time).cast("timestamp").alias("ingestion_dt"))
+        F.lit(run_time).cast("timestamp").alias("ingestion_dt"), *others)
+
+
+def merge_sessions(parts: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Sessions of all hits, from sessions that were found in separate sets of these hits.
+
+    ``parts`` has cookie_id, session_start, session_end_utc and ``_new``, whether the part is a new
+    one, and any other columns.  More hits never split a session, so parts of a cookie that overlap or lie
+    at most ``gap_seconds`` apart are one session.  The result has, for each cookie, the sessions from the first one
+    with a new part on; those before it keep their number and content.  ``_no`` is the session's
+    number, ``_parts`` the list of its parts and ``_since`` the start of the cookie's first session here.
+    """
+    earlier = Window.partitionBy("cookie_id").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("cookie_id").orderBy("session_start").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.max("session_end_utc").over(earlier)
+    opens = before.isNull() | (F.unix_micros("session_start") - F.unix_micros(before) > gap_seconds * 1_000_000)
+    found = (parts.withColumn("_opens", opens)
+             .select("cookie_id", "session_end_utc", "_new", F.struct(*parts.columns).alias("_part"),
+                     F.max(F.when(F.col("_opens"), F.col("session_start"))).over(so_far).alias("session_start"),
+                     F.count_if("_opens").over(so_far).alias("_no"))
+             .groupBy("cookie_id", "session_start")
+             .agg(F.max("session_end_utc").alias("session_end_utc"), F.max("_no").alias("_no"),
+                  F.collect_list("_part").alias("_parts"), F.bool_or("_new").alias("_new")))
+    since = F.min(F.when(F.col("_new"), F.col("session_start"))).over(Window.partitionBy("cookie_id"))
+    return found.withColumn("_since", since).filter(F.col("session_start") >= F.col("_since")).drop("_new")
 
 
 def page_moves(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:

@@ -12,20 +12,21 @@ All of them follow one restart-safe pattern on Structured Streaming:
 * the query's checkpoint (under the caller's state folder, which must be
   shared storage on a cluster) records which batches are done.
 
-A late hit can merge sessions and renumber a cookie's later sessions, so the
-sessions of every touched cookie are recomputed with the batch sessionizer,
-which splits hot cookies by day.
+Sessions are the exception: hits never split a session, so each batch's own
+sessions are merged with the stored ones, and older hits are not read again.
+A late hit can merge sessions and renumber a cookie's later ones; these are
+written anew, and readers take each session from the last batch that wrote it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.operators import conversations, payloads, sessions, warehouse
-from lakeloom.sources.storage import path_exists
+from lakeloom.sources.storage import path_exists, written
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>`` (a replay overwrites them)."""
@@ -67,19 +68,31 @@ def _touched(batch: DataFrame, key: str) -> DataFrame:
     return batch.select(key).distinct()
 
 
+def _current_sessions(versions: DataFrame) -> DataFrame:
+    """Sessions that no later batch replaced: a batch replaces a cookie's sessions from ``_since`` on."""
+    later = (Window.partitionBy("cookie_id").orderBy(F.col("batch_id").desc())
+             .rangeBetween(Window.unboundedPreceding, -1))
+    return (versions.withColumn("_replaced", F.min("_since").over(later))
+            .filter(F.col("_replaced").isNull() | (F.col("session_start_utc") < F.col("_replaced"))).drop("_replaced"))
+
+
 def stream_sessions(clicks: DataFrame, state_dir: str, run_time, late_after: dt.timedelta | None = None,
                     gap_seconds: int = sessions.DEFAULT_GAP_SECONDS) -> DataFrame:
     """Keep ``user_sessions`` equal to the sessionization of all hits received so far.
 
-    Each micro-batch recomputes the sessions of the cookies it touched (a
-    late hit can merge sessions and renumber the cookie's later ones) from
-    the stored hits of those cookies only, and writes them as that batch's
-    version.  With ``late_after``, hits received more than that after their
-    time go unchanged to ``late_hits`` and are not sessionized.
+    Each micro-batch sessionizes its own hits and merges these sessions with
+    the stored ones of the same cookies.  Stored hits are not read again:
+    ``session_pages`` holds the distinct pages of each session, and only
+    those of sessions that grow or merge are read, to count their pages
+    anew.  A late hit can renumber a cookie's later sessions, so a batch
+    writes the cookie's sessions from the first changed one on.  With
+    ``late_after``, hits received more than that after their time go
+    unchanged to ``late_hits`` and are not sessionized.
     """
     spark = clicks.sparkSession
-    hits_path, out_path = f"{state_dir}/hits", f"{state_dir}/user_sessions"
+    hits_path, pages_path, out_path = f"{state_dir}/hits", f"{state_dir}/session_pages", f"{state_dir}/user_sessions"
     late_us = int(late_after.total_seconds() * 1_000_000) if late_after else None
+    session = ["cookie_id", "session_start"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if late_us is not None:
@@ -88,14 +101,43 @@ def stream_sessions(clicks: DataFrame, state_dir: str, run_time, late_after: dt.
             write_batch(batch.filter(late), f"{state_dir}/late_hits", batch_id)
             batch = batch.filter(~late)
         write_batch(batch, hits_path, batch_id)
-        hits = read_store(spark, hits_path).join(_touched(batch, "cookie_id"), "cookie_id", "left_semi")
-        write_batch(sessions.sessionize(hits, run_time, gap_seconds), out_path, batch_id)
+        hits = spark.read.parquet(f"{hits_path}/batch_id={batch_id}")
+        write_batch(sessions.session_pages(hits, gap_seconds).groupBy(*session, "page_url")
+                    .agg(F.max("_last").alias("_last")),
+                    f"{pages_path}/kind=found", batch_id)
+        parts = (spark.read.parquet(f"{pages_path}/kind=found/batch_id={batch_id}").groupBy(*session)
+                 .agg(F.max("_last").alias("session_end_utc"), F.count("page_url").alias("_pages"))
+                 .withColumns({"_pages_in": F.lit(batch_id).cast("long"), "_new": F.lit(True)}))
+        if path_exists(spark, out_path):
+            # A batch that is replayed after a failure may have left its own version.
+            stored = spark.read.parquet(out_path).filter(F.col("batch_id") < batch_id)
+            stored = _current_sessions(stored.join(_touched(parts, "cookie_id"), "cookie_id", "left_semi"))
+            parts = parts.unionByName(stored.select(
+                "cookie_id", F.col("session_start_utc").alias("session_start"), "session_end_utc",
+                F.col("total_pages_viewed").alias("_pages"), "_pages_in", F.lit(False).alias("_new")))
+        changed = written(sessions.merge_sessions(parts, gap_seconds), "changed_sessions")
+        merged = written(changed.filter(F.size("_parts") > 1).select(*session, F.explode("_parts").alias("_part"))
+                         .select(*session, F.col("_part.session_start").alias("_start"), "_part._pages_in"),
+                         "merged_sessions")
+        held_in = [r[0] for r in merged.select("_pages_in").distinct().collect()]
+        pages = (spark.read.parquet(pages_path).filter(F.col("batch_id").isin(held_in))
+                 .select("cookie_id", F.col("session_start").alias("_start"),
+                         F.col("batch_id").cast("long").alias("_pages_in"), "page_url")
+                 .join(merged, ["cookie_id", "_start", "_pages_in"]).select(*session, "page_url").distinct())
+        write_batch(pages, f"{pages_path}/kind=merged", batch_id)
+        counted = (spark.read.parquet(f"{pages_path}/kind=merged/batch_id={batch_id}")
+                   .groupBy(*session).agg(F.count("page_url").alias("_counted")))
+        only = F.col("_parts")[0]
+        done = changed.join(counted, session, "left").withColumns({
+            "total_pages_viewed": F.coalesce("_counted", only["_pages"]),
+            "_pages_in": F.when(F.size("_parts") > 1, F.lit(batch_id)).otherwise(only["_pages_in"])})
+        write_batch(sessions.session_rows(done, run_time, "_pages_in", "_since"), out_path, batch_id)
 
     run_to_end(clicks, process, f"{state_dir}/_checkpoint")
+    empty = sessions.sessionize(spark.createDataFrame([], clicks.schema), run_time)
     if not path_exists(spark, out_path):
-        return spark.createDataFrame([], sessions.sessionize(
-            spark.createDataFrame([], clicks.schema), run_time).schema)
-    return latest_versions(out_path, spark, "cookie_id")
+        return spark.createDataFrame([], empty.schema)
+    return _current_sessions(spark.read.parquet(out_path)).select(*empty.columns)
 
 
 def stream_daily_sales(orders: DataFrame, items: DataFrame, test_accounts: DataFrame,
